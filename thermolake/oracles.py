@@ -1,0 +1,9 @@
+"""Reference SQL (DuckDB dialect) for queries whose result plain SQL can state.
+
+Each constant is the SQL of one query over the tables registered as views
+under their own names; the tests compare the Spark result with it.
+"""
+
+from __future__ import annotations
+
+ORACLES: dict[str, str] = {}
