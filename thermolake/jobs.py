@@ -9,10 +9,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pyspark.sql import functions as F
+
 from thermolake.operators import cleaning, ranking
-from thermolake.plans import diagnostics, profiles, quality, reports
-from thermolake.schema import HOME
+from thermolake.plans import approximate, diagnostics, profiles, quality, reports
+from thermolake.plans.report import report_lines as format_report
+from thermolake.plans.report import write_report
+from thermolake.schema import HOME, MEASURES, OUTCOMES, TS
+from thermolake.session import fresh_dir
+from thermolake.sources import clean_zone, raw_zone, snapshots, topic, warehouse
 from thermolake.sources.tables import read_table
+from thermolake.streaming import landing
+from thermolake.streaming.upsert import TopicCleaner, run_late_alerts, run_outcome_counts
 
 
 def _readings(spark: SparkSession, folder: str) -> DataFrame:
@@ -33,8 +41,6 @@ def _source(spark: SparkSession, folder: str) -> DataFrame:
 
 def office_minus_living_room():
     """Office minus living-room temperature, the ranking key of the band reports."""
-    from pyspark.sql import functions as F
-
     return F.col("temperature_bureau") - F.col("temperature_salon")
 
 
@@ -220,3 +226,142 @@ def clean_source_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 def primary_key_violations(spark: SparkSession, folder: str) -> DataFrame:
     return diagnostics.primary_key_violations(_source(spark, folder))
+
+
+def _topic_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """The topic table read as a stream from its earliest message."""
+    return topic.subscribe(spark, folder, glob="topic_messages.parquet")
+
+
+def _table_name(work: str) -> str:
+    return "readings_" + work.rsplit("-", 1)[-1]
+
+
+def clean_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean the raw zone, overwrite the sorted clean CSV, and return it parsed back."""
+    work = fresh_dir(spark, "clean_readings")
+    clean_zone.write_clean_csv(cleaning.clean_raw_lines(_raw(spark, folder)), f"{work}/clean")
+    return clean_zone.read_clean_csv(spark, f"{work}/clean")
+
+
+def load_sensor_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean the raw zone into the clean CSV, then reload the typed table from it."""
+    work = fresh_dir(spark, "load_sensor_table")
+    clean_zone.write_clean_csv(cleaning.clean_raw_lines(_raw(spark, folder)), f"{work}/clean")
+    return warehouse.load_clean_zone(
+        spark, f"{work}/clean", f"{work}/staging", _table_name(work), f"{work}/warehouse"
+    )
+
+
+def clean_csv_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
+    """Export the readings table as sorted clean CSV and parse it back with fixed types."""
+    work = fresh_dir(spark, "clean_csv_roundtrip")
+    clean_zone.write_clean_csv(_readings(spark, folder), f"{work}/clean")
+    return clean_zone.read_clean_csv(spark, f"{work}/clean")
+
+
+def canonical_csv_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return clean_zone.canonical_lines(_readings(spark, folder))
+
+
+def merge_new_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """Upsert the cleaned topic readings into the readings table, as a new table version."""
+    work = fresh_dir(spark, "merge_new_readings")
+    merged = warehouse.merge_readings(_readings(spark, folder), cleaning.clean_messages(_topic(spark, folder)))
+    snapshots.write_version(merged, work, 1)
+    return snapshots.read_latest(spark, work)
+
+
+def publish_source_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish every export row as one JSON message to a message folder, and read the messages back."""
+    work = fresh_dir(spark, "publish_source_csv")
+    topic.publish(_source(spark, folder), f"{work}/topic", order="line_no")
+    return spark.read.parquet(f"{work}/topic").select("partition", "offset", "value")
+
+
+def land_topic_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Drain the topic into the raw zone with a checkpointed stream and return the landed rows."""
+    work = fresh_dir(spark, "land_topic_stream")
+    landing.land(_topic_stream(spark, folder), f"{work}/raw", f"{work}/checkpoint")
+    return landing.read_landed(spark, f"{work}/raw")
+
+
+def compact_raw_zone(spark: SparkSession, folder: str) -> DataFrame:
+    """Rewrite the finished raw files into few large files per partition."""
+    work = fresh_dir(spark, "compact_raw_zone")
+    return raw_zone.compact(cleaning.txt_files(_raw(spark, folder)), work)
+
+
+def _stream_cleaner(spark: SparkSession, folder: str, views: list[str]) -> TopicCleaner:
+    work = fresh_dir(spark, "stream_clean")
+    cleaner = TopicCleaner(f"{work}/tables", views=views)
+    cleaner.run(_topic_stream(spark, folder), f"{work}/checkpoint")
+    return cleaner
+
+
+def stream_clean_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    return _stream_cleaner(spark, folder, []).clean_table(spark)
+
+
+def stream_monthly_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return _stream_cleaner(spark, folder, ["monthly_summary"]).view(spark, "monthly_summary")
+
+
+def stream_threshold_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    return _stream_cleaner(spark, folder, ["threshold_alerts"]).view(spark, "threshold_alerts")
+
+
+def stream_hourly_peaks(spark: SparkSession, folder: str) -> DataFrame:
+    return _stream_cleaner(spark, folder, ["hourly_peaks"]).view(spark, "hourly_peaks")
+
+
+def stream_reject_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Running message counts per validation outcome, with every outcome listed."""
+    work = fresh_dir(spark, "stream_reject_counts")
+    run_outcome_counts(_topic_stream(spark, folder), f"{work}/counts", f"{work}/checkpoint")
+    counts = snapshots.read_latest(spark, f"{work}/counts", "outcome string, rows bigint")
+    names = spark.createDataFrame([(o,) for o in OUTCOMES], "outcome string")
+    return F.broadcast(names).join(counts, "outcome", "left").select(
+        "outcome", F.coalesce(F.col("rows"), F.lit(0)).cast("bigint").alias("rows")
+    )
+
+
+def stream_late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
+    work = fresh_dir(spark, "stream_late_arrivals")
+    run_late_alerts(_topic_stream(spark, folder), f"{work}/alerts", f"{work}/checkpoint")
+    return spark.read.parquet(f"{work}/alerts")
+
+
+def report_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Format the six reports over the readings table and write them as one text report."""
+    work = fresh_dir(spark, "report_lines")
+    lines = format_report(_readings(spark, folder))
+    write_report(lines, f"{work}/report")
+    return lines
+
+
+def approx_monthly_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return approximate.monthly_quantiles(_readings(spark, folder))
+
+
+def approx_distinct_readings(spark: SparkSession, folder: str) -> DataFrame:
+    return approximate.distinct_readings(_topic(spark, folder))
+
+
+def approx_lateness_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return approximate.lateness_quantiles(_topic(spark, folder))
+
+
+def approx_heavy_homes(spark: SparkSession, folder: str) -> DataFrame:
+    return approximate.heavy_keys(_topic(spark, folder))
+
+
+def approx_rank_band_contrast(spark: SparkSession, folder: str) -> DataFrame:
+    return approximate.rank_band_contrast(_readings(spark, folder))
+
+
+def approx_global_percent_rank(spark: SparkSession, folder: str) -> DataFrame:
+    return approximate.global_percent_rank(_readings(spark, folder))
+
+
+__all__ = ["HOME", "MEASURES", "TS"]
