@@ -32,7 +32,7 @@ EXPORT_FIELDS = [
 def encode_rows(rows: DataFrame, fields: list[str] | None = None) -> DataFrame:
     """One JSON object per row: every field as a JSON string, null fields as JSON null."""
     fields = fields or [c for c in EXPORT_FIELDS if c in rows.columns]
-    value = F.to_json(F.struct(*[F.col(c).cast("string") for c in fields]), {"ignoreNullFields": "false"})
+    value = F.to_json(F.struct(*[F.col(c).cast("string").alias(c) for c in fields]), {"ignoreNullFields": "false"})
     return rows.withColumn("value", value)
 
 
