@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from thermolake.functions.messages import decode, object_keys
 from thermolake.functions.text import is_blank
 from thermolake.functions.timestamps import parse_reading_time, seconds_between
-from thermolake.operators.cleaning import clean_messages, clean_raw_lines, tag_raw_lines, txt_files
+from thermolake.operators.cleaning import tag_raw_lines, txt_files
 from thermolake.operators.dedup import keep_last
 from thermolake.operators.validation import tag_messages
 from thermolake.schema import HOME, MEASURES, MESSAGE_FIELDS, REASONS, TS
@@ -30,25 +30,37 @@ def _stage_table(spark: SparkSession, stages: list[str], counts: DataFrame) -> D
     )
 
 
-def _outcome_counts(tagged: DataFrame, total_label: str, unique_rows: DataFrame) -> DataFrame:
+def _outcome_counts(tagged: DataFrame, total_label: str) -> DataFrame:
+    """Counts per outcome, the total, and the unique valid keys, from one pass over the tagged rows.
+
+    Unique readings are the distinct (home, instant) keys among valid rows,
+    which is exactly the row count of the cleaned output.
+    """
     outcome = F.coalesce(F.col("reason"), F.lit("valid"))
-    per = tagged.groupBy(outcome.alias("stage")).agg(F.count(F.lit(1)).alias("rows"))
-    total = tagged.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(total_label).alias("stage"), "rows")
-    unique = unique_rows.agg(F.count(F.lit(1)).alias("rows")).select(F.lit("unique").alias("stage"), "rows")
-    return per.unionByName(total).unionByName(unique)
+    key = F.when(F.col("reason").isNull(), F.struct(F.col(HOME), F.col("ts")))
+    per = tagged.groupBy(outcome.alias("stage")).agg(
+        F.count(F.lit(1)).alias("rows"), F.count_distinct(key).alias("unique")
+    )
+    return per.select(
+        F.explode(
+            F.array(
+                F.struct(F.col("stage"), F.col("rows")),
+                F.struct(F.lit(total_label).alias("stage"), F.col("rows")),
+                F.struct(F.lit("unique").alias("stage"), F.col("unique").alias("rows")),
+            )
+        ).alias("s")
+    ).groupBy("s.stage").agg(F.sum("s.rows").alias("rows"))
 
 
 def reject_reason_counts(lines: DataFrame) -> DataFrame:
     """Raw lines by validation outcome, plus the unique readings that remain."""
-    tagged = tag_raw_lines(lines)
-    counts = _outcome_counts(tagged, "lines", clean_raw_lines(lines))
+    counts = _outcome_counts(tag_raw_lines(lines), "lines")
     return _stage_table(lines.sparkSession, ["lines", *REASONS, "valid", "unique"], counts)
 
 
 def stage_counts(messages: DataFrame) -> DataFrame:
     """Topic messages through each stage: received, each rejection reason, valid and unique."""
-    tagged = tag_messages(messages)
-    counts = _outcome_counts(tagged, "messages", clean_messages(messages))
+    counts = _outcome_counts(tag_messages(messages), "messages")
     return _stage_table(messages.sparkSession, ["messages", *REASONS, "valid", "unique"], counts)
 
 
@@ -186,3 +198,79 @@ def primary_key_violations(rows: DataFrame) -> DataFrame:
 
 
 __all__ = ["keep_last"]
+
+
+# Reference SQL (DuckDB) for the diagnostics that need no JSON decoding, over
+# the tables registered under their own names.
+
+_STRIP = r"regexp_replace({x}, '^\s+|\s+$', '', 'g')"
+_TS_PATTERN = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})[ T]([0-9]{2}:[0-9]{2}:[0-9]{2})(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})?$"
+_NUM_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+
+
+def _ts_sql(x: str) -> str:
+    s = _STRIP.format(x=x)
+
+    def part(n: int) -> str:
+        return "regexp_extract(" + s + ", '" + _TS_PATTERN + "', " + str(n) + ")"
+
+    frac = f"rpad(substr({part(3)}, 2, 6), 6, '0')"
+    return (
+        f"(CASE WHEN regexp_matches({s}, '{_TS_PATTERN}') THEN "
+        f"try_strptime({part(1)} || ' ' || {part(2)}, '%Y-%m-%d %H:%M:%S')"
+        f" + to_microseconds(CAST({frac} AS BIGINT)) END)"
+    )
+
+
+def _num_sql(x: str) -> str:
+    s = _STRIP.format(x=x)
+    return f"(CASE WHEN regexp_matches({s}, '{_NUM_PATTERN}') THEN TRY_CAST({s} AS DECIMAL(28,15)) END)"
+
+
+PARTITION_LOAD_SQL = """
+SELECT "partition", count(*) AS messages, count(DISTINCT key) AS keys, count(*) - count(key) AS null_keys,
+       count(*) - count(value) AS tombstones, min("offset") AS min_offset, max("offset") AS max_offset,
+       min(published_at) AS first_published, max(published_at) AS last_published
+FROM topic_messages GROUP BY 1"""
+
+HOURLY_MESSAGE_VOLUME_SQL = """
+SELECT "partition", date_trunc('hour', published_at) AS hour, count(*) AS messages,
+       count(*) - count(value) AS tombstones, coalesce(sum(strlen(value)), 0) AS bytes
+FROM topic_messages GROUP BY 1, 2"""
+
+REPEATED_MESSAGES_SQL = f"""
+SELECT f.p AS "partition", f.o AS "offset", copies FROM (
+  SELECT value, count(*) AS copies, min(struct_pack(p := "partition", o := "offset")) AS f
+  FROM topic_messages WHERE value IS NOT NULL AND {_STRIP.format(x='value')} <> ''
+  GROUP BY value HAVING count(*) > 1)"""
+
+RAW_FILE_INVENTORY_SQL = f"""
+SELECT file_name, min("partition") AS "partition", count(*) AS lines,
+       count(CASE WHEN {_STRIP.format(x='line')} = '' THEN 1 END) AS blank_lines,
+       NOT ends_with(file_name, '.txt') AS ignored
+FROM raw_lines GROUP BY file_name"""
+
+LANDING_CHECK_SQL = """
+SELECT "partition", count(DISTINCT file_name) AS files, count(*) AS lines
+FROM raw_lines WHERE ends_with(file_name, '.txt') GROUP BY 1"""
+
+PRIMARY_KEY_VIOLATIONS_SQL = f"""
+SELECT home, "timestamp", count(*) AS rows FROM (
+  SELECT CASE WHEN home <> '' THEN home END AS home, {_ts_sql('"timestamp"')} AS "timestamp" FROM source_rows)
+GROUP BY 1, 2 HAVING home IS NULL OR "timestamp" IS NULL OR count(*) > 1"""
+
+_MEASURE_NAMES = MEASURES
+CLEAN_SOURCE_ROWS_SQL = (
+    "WITH t AS (SELECT line_no, home, "
+    + _ts_sql('"timestamp"')
+    + ' AS ts, '
+    + ", ".join(f"{_num_sql(m)} AS n_{m}" for m in _MEASURE_NAMES)
+    + ", "
+    + " OR ".join(f"({m} IS NULL OR {m} = '')" for m in _MEASURE_NAMES)
+    + " AS missing FROM source_rows)\n"
+    + 'SELECT home, ts AS "timestamp", '
+    + ", ".join(f"n_{m} AS {m}" for m in _MEASURE_NAMES)
+    + " FROM t WHERE home IS NOT NULL AND home <> '' AND ts IS NOT NULL AND NOT missing AND "
+    + " AND ".join(f"n_{m} IS NOT NULL" for m in _MEASURE_NAMES)
+    + ' QUALIFY row_number() OVER (PARTITION BY home, ts ORDER BY line_no DESC) = 1'
+)

@@ -65,3 +65,35 @@ def stuck_sensor_runs(readings: DataFrame, min_rows: int = 24) -> DataFrame:
         .filter(F.col("rows") >= min_rows)
         .select(HOME, "measure", "run_start", "run_end", "value", "rows")
     )
+
+
+# Reference SQL (DuckDB) for the sequence checks, over the table registered as sensor_data.
+
+CADENCE_GAPS_SQL = """
+SELECT home, prev AS gap_start, "timestamp" AS gap_end,
+       CAST((epoch_us("timestamp") - epoch_us(prev)) // 1000000 AS BIGINT) AS gap_seconds
+FROM (SELECT home, "timestamp", lag("timestamp") OVER (PARTITION BY home ORDER BY "timestamp") AS prev FROM sensor_data)
+WHERE prev IS NOT NULL AND epoch_us("timestamp") - epoch_us(prev) > 900000000"""
+
+CO2_EPISODES_SQL = """
+WITH s AS (
+  SELECT home, "timestamp" AS ts, air_salon, coalesce(air_salon >= 1500, false) AS high,
+         lag(coalesce(air_salon >= 1500, false)) OVER w AS prev_high, lag("timestamp") OVER w AS prev_ts
+  FROM sensor_data WINDOW w AS (PARTITION BY home ORDER BY "timestamp")),
+f AS (SELECT *, high AND NOT coalesce(prev_high AND epoch_us(ts) - epoch_us(prev_ts) <= 900000000, false) AS start FROM s),
+g AS (SELECT *, sum(CASE WHEN start THEN 1 ELSE 0 END) OVER (PARTITION BY home ORDER BY ts ROWS UNBOUNDED PRECEDING) AS run_id FROM f)
+SELECT home, min(ts) AS start_ts, max(ts) AS end_ts, count(*) AS readings, max(air_salon) AS peak
+FROM g WHERE high GROUP BY home, run_id"""
+
+STUCK_SENSOR_RUNS_SQL = (
+    "WITH l AS (\n"
+    + "\nUNION ALL\n".join(
+        f"""SELECT home, "timestamp" AS ts, '{m}' AS measure, {m} AS value FROM sensor_data""" for m in MEASURES
+    )
+    + """),
+s AS (SELECT *, lag(value) OVER (PARTITION BY home, measure ORDER BY ts) AS prev FROM l),
+f AS (SELECT *, value IS NOT NULL AND NOT coalesce(prev = value, false) AS start FROM s),
+g AS (SELECT *, sum(CASE WHEN start THEN 1 ELSE 0 END) OVER (PARTITION BY home, measure ORDER BY ts ROWS UNBOUNDED PRECEDING) AS run_id FROM f)
+SELECT home, measure, min(ts) AS run_start, max(ts) AS run_end, min(value) AS value, count(*) AS rows
+FROM g WHERE value IS NOT NULL GROUP BY home, measure, run_id HAVING count(*) >= 24"""
+)

@@ -85,3 +85,8 @@ def canonical_lines(readings: DataFrame) -> DataFrame:
         ",", F.col(HOME), F.date_format(TS, "yyyy-MM-dd HH:mm:ss"), *[shortest_decimal_text(F.col(m)) for m in MEASURES]
     )
     return complete.select(HOME, TS, line.alias("line"))
+
+
+# Reference SQL (DuckDB): exporting and parsing back loses nothing, so the
+# round trip equals the readings table itself.
+ROUNDTRIP_SQL = "SELECT * FROM sensor_data"
