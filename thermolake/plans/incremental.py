@@ -1,74 +1,65 @@
 """Incremental cleaning of the raw zone: each run processes only files it has not seen.
 
-The state under ``root`` is a pair of versioned snapshots with one version per
-run: the clean table (with each row's arrival columns) and the ledger of
-processed file names. A run reads the newest version present in both, picks
-the visible files missing from the ledger (an anti-join on file names),
-validates their lines, and merges them into the table by (home, instant),
-where the later arrival in (partition, file_name, line_no) order wins, not
-the later run. The table version is written before the ledger version, so a
-stop between the two simply redoes that run, and rerunning with no new files
-changes nothing.
+The state under ``root`` is the clean table, partitioned by reading day and
+holding each row's arrival columns, and an append-only ledger of processed
+file names. A run picks the visible files missing from the ledger (an
+anti-join on file names), validates their lines, and merges them into the
+days they touch: the later arrival in (partition, file_name, line_no) order
+wins, not the later run. The ledger is appended only after the merge, and a
+merge of the same lines is idempotent, so a stop between the two simply
+redoes that run, and a rerun with no new files changes nothing.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from thermolake.operators.cleaning import RAW_ARRIVAL, txt_files
+from thermolake.operators.dedup import keep_last
 from thermolake.schema import HOME, MEASURES, READING_DDL, TS
-from thermolake.sources import snapshots
-from thermolake.streaming.upsert import _valid_readings, merge_latest
-
-ARRIVAL_DDL = "partition int, file_name string, line_no int"
+from thermolake.sources.files import exists
+from thermolake.sources.partitioned import DayTable, with_day
+from thermolake.streaming.upsert import _valid_readings
 
 
 class IncrementalCleaner:
     def __init__(self, root: str):
         self.root = root.rstrip("/")
-        self.table_root = f"{self.root}/clean"
-        self.ledger_root = f"{self.root}/files"
+        self.clean = DayTable(f"{self.root}/clean")
+        self.ledger = f"{self.root}/files"
 
-    def _committed(self, spark: SparkSession) -> int | None:
-        table = set(snapshots._versions(spark, self.table_root))
-        ledger = set(snapshots._versions(spark, self.ledger_root))
-        done = sorted(table & ledger)
-        return done[-1] if done else None
+    def processed_files(self, spark: SparkSession) -> DataFrame:
+        if not exists(spark, self.ledger):
+            return spark.createDataFrame([], "file_name string")
+        return spark.read.parquet(self.ledger)
 
     def run(self, lines: DataFrame) -> int:
         """Process the visible files not yet in the ledger; returns the number of new files."""
         spark = lines.sparkSession
-        current = self._committed(spark)
         finished = txt_files(lines)
-        if current is None:
-            ledger = spark.createDataFrame([], "file_name string")
-            table = None
-        else:
-            ledger = spark.read.parquet(snapshots.version_path(self.ledger_root, current))
-            table = spark.read.parquet(snapshots.version_path(self.table_root, current))
-        new_files = finished.select("file_name").distinct().join(ledger, "file_name", "left_anti")
-        new_lines = finished.join(new_files, "file_name", "left_semi")
+        new_files = finished.select("file_name").distinct().join(self.processed_files(spark), "file_name", "left_anti")
+        # pin the list of new files, so the merge and the ledger see the same files
+        staged = f"{self.root}/_runs/new-files-{uuid.uuid4().hex[:12]}"
+        new_files.write.mode("overwrite").parquet(staged)
+        new_files = spark.read.parquet(staged)
         count = new_files.count()
         if count == 0:
             return 0
-        version = (current or 0) + 1
-        batch = _valid_readings(new_lines, "line", RAW_ARRIVAL)
-        snapshots.write_version(merge_latest(table, batch, RAW_ARRIVAL), self.table_root, version)
-        snapshots.write_version(ledger.unionByName(new_files), self.ledger_root, version)
+        batch = _valid_readings(finished.join(new_files, "file_name", "left_semi"), "line", RAW_ARRIVAL)
+        winners = with_day(keep_last(batch, [HOME, TS], RAW_ARRIVAL))
+        merged = self.clean.merged_days(spark, winners, [HOME, TS], RAW_ARRIVAL)
+        stage = f"{staged}-merged"
+        merged.write.mode("overwrite").partitionBy("day").parquet(stage)
+        self.clean.replace_days(spark.read.parquet(stage))
+        new_files.write.mode("append").parquet(self.ledger)
         return count
 
     def table(self, spark: SparkSession) -> DataFrame:
-        current = self._committed(spark)
-        if current is None:
+        table = self.clean.read(spark)
+        if table is None:
             return spark.createDataFrame([], READING_DDL)
-        df = spark.read.parquet(snapshots.version_path(self.table_root, current))
-        return df.select(HOME, TS, *MEASURES)
-
-    def processed_files(self, spark: SparkSession) -> DataFrame:
-        current = self._committed(spark)
-        if current is None:
-            return spark.createDataFrame([], "file_name string")
-        return spark.read.parquet(snapshots.version_path(self.ledger_root, current))
+        return table.select(HOME, TS, *MEASURES)
 
 
-__all__ = ["IncrementalCleaner", "ARRIVAL_DDL"]

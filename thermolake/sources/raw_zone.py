@@ -8,7 +8,7 @@ line); files are bounded by the landing roll, so each fits in a task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from thermolake.sources import snapshots
@@ -48,24 +48,46 @@ def stream_text_zone(spark: SparkSession, root: str) -> DataFrame:
     return file_lines(files)
 
 
-def with_arrival(lines: DataFrame) -> DataFrame:
+def file_ranks(files: DataFrame, buckets: int) -> DataFrame:
+    """Rank of every (partition, file_name), rising in that order, without a window over a whole partition.
+
+    The file table is range-partitioned into ordered slices; each slice's row
+    count goes into a table of at most ``buckets`` rows, whose running sum
+    gives the slice's first rank, and rows are numbered within their slice.
+    """
+    ordered = files.repartitionByRange(buckets, "partition", "file_name").withColumn(
+        "__slice", F.spark_partition_id()
+    )
+    totals = ordered.groupBy("__slice").agg(F.count(F.lit(1)).alias("__n"))
+    starts = totals.select(
+        "__slice",
+        F.coalesce(
+            F.sum("__n").over(Window.orderBy("__slice").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+        ).alias("__start"),
+    )
+    within = F.row_number().over(Window.partitionBy("__slice").orderBy("partition", "file_name"))
+    # at most `buckets` rows: a proven bound
+    return (
+        ordered.withColumn("__within", within)
+        .join(F.broadcast(starts), "__slice")
+        .select("partition", "file_name", (F.col("__start") + F.col("__within")).cast("bigint").alias("file_rank"))
+    )
+
+
+def with_arrival(lines: DataFrame, buckets: int | None = None) -> DataFrame:
     """(partition, arrival, line), where arrival rises in (file_name, line_no) order within a partition.
 
-    Files are ranked within their partition on the table of distinct file
-    names (one row per file, far smaller than the lines), and arrival packs
-    the rank above the line number.
+    Files are ranked on the table of distinct file names (one row per file,
+    far smaller than the lines), and arrival packs the rank above the line
+    number.
     """
     if "arrival" in lines.columns:
         return lines.select("partition", "arrival", "line")
-    from pyspark.sql import Window
-
-    files = lines.select("partition", "file_name").distinct()
-    ranked = files.withColumn(
-        "__file_rank", F.row_number().over(Window.partitionBy("partition").orderBy("file_name")).cast("bigint")
-    )
+    buckets = buckets or max(8, int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions", "8")))
+    ranked = file_ranks(lines.select("partition", "file_name").distinct(), buckets)
     return lines.join(ranked, ["partition", "file_name"]).select(
         "partition",
-        (F.shiftleft(F.col("__file_rank"), 32) + F.col("line_no").cast("bigint")).alias("arrival"),
+        (F.shiftleft(F.col("file_rank"), 32) + F.col("line_no").cast("bigint")).alias("arrival"),
         "line",
     )
 

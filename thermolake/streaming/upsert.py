@@ -1,20 +1,30 @@
 """Continuous cleaning: validate messages as they arrive and upsert readings by key.
 
-Each micro-batch is validated, reduced to its last valid arrival per key, and
-merged with the stored table, where a row is replaced only by a later arrival
-(never merely a later batch). The table is kept as versioned snapshots, one
-version per batch id: a replayed batch rewrites its own version from the
-versions before it, so restarts neither lose nor repeat anything.
-
-Views over the clean table (the per-home monthly summary, threshold alerts,
-hourly peaks) are maintained in the same batch: only the groups that the batch
-touched are recomputed from the new table and swapped in, so replaced readings
-are retracted and repeats count once.
+Each micro-batch is validated and reduced to its last valid arrival per key.
+It is then merged into the clean table, which is partitioned by reading day:
+only the days the batch touches are read and replaced. A stored row is
+replaced only by a later arrival, never merely by a later batch.
+
+A batch is first staged under its batch id: the merged days, plus the changes
+the monthly view needs. For every key of the batch, the change adds the
+winning row and retracts the row it replaced. Applying the stage then
+overwrites the touched days and adds the changes to the view's running sums.
+A replayed batch finds its stage and applies the same result again, so
+restarts neither lose nor repeat anything.
+
+Views:
+
+* ``monthly_summary``: per home and month of year, running counts and exact
+  decimal sums, from which the rounded means are read.
+* ``threshold_alerts``: a flag stored on each clean row, so corrections update
+  it by key.
+* ``hourly_peaks``: per home and clock hour, recomputed for the touched days
+  from their complete merged content.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,11 +32,20 @@ from pyspark.sql import functions as F
 
 from thermolake.operators.dedup import keep_last
 from thermolake.operators.validation import tag_messages
-from thermolake.plans import reports
 from thermolake.schema import HOME, MEASURES, TS
 from thermolake.sources import snapshots
+from thermolake.sources.files import exists, write_text
+from thermolake.sources.partitioned import DAY, DayTable, with_day
 
 KEY = [HOME, TS]
+# measures of the monthly view and their rounding, in output order
+SUMMARY = [
+    ("temp_salon", "temperature_salon", 2),
+    ("temp_bureau", "temperature_bureau", 2),
+    ("hum_salon", "humidity_salon", 2),
+    ("hum_bureau", "humidity_bureau", 2),
+    ("air_salon", "air_salon", 0),
+]
 
 
 def _valid_readings(batch: DataFrame, value: str, arrival: Sequence[str]) -> DataFrame:
@@ -40,31 +59,31 @@ def merge_latest(old: DataFrame | None, batch: DataFrame, arrival: Sequence[str]
     return keep_last(rows, KEY, arrival)
 
 
-def _monthly_view(clean: DataFrame) -> DataFrame:
-    return reports.monthly_summary(clean, by=[HOME])
+def _contributions(rows: DataFrame, sign: int) -> DataFrame:
+    cols = [F.col(HOME), F.month(TS).alias("month"), F.lit(sign).cast("bigint").alias("rows")]
+    for name, measure, _ in SUMMARY:
+        v = F.col(measure)
+        cols += [
+            (F.when(v.isNotNull(), F.lit(sign)).otherwise(F.lit(0))).cast("bigint").alias(f"n_{name}"),
+            (F.coalesce(v, F.lit(0)) * F.lit(sign)).cast("decimal(38,15)").alias(f"s_{name}"),
+        ]
+    return rows.select(*cols)
 
 
-def _alerts_view(clean: DataFrame, threshold: Decimal) -> DataFrame:
-    return clean.filter(F.col("temperature_bureau") >= F.lit(threshold)).select(HOME, TS, "temperature_bureau")
+def _sum_state(rows: DataFrame) -> DataFrame:
+    aggs = [F.sum("rows").alias("rows")]
+    for name, _, _ in SUMMARY:
+        aggs += [F.sum(f"n_{name}").alias(f"n_{name}"), F.sum(f"s_{name}").cast("decimal(38,15)").alias(f"s_{name}")]
+    return rows.groupBy(HOME, "month").agg(*aggs)
 
 
-def _peaks_view(clean: DataFrame) -> DataFrame:
-    return clean.groupBy(HOME, F.date_trunc("hour", TS).cast("timestamp_ntz").alias("window_start")).agg(
-        F.count(F.lit(1)).alias("readings"), F.max("air_salon").alias("peak")
-    )
-
-
-def _group_columns(view: str) -> dict:
-    """Columns that identify the groups of a view, as expressions over clean rows."""
-    if view == "monthly_summary":
-        return {HOME: F.col(HOME), "month": F.month(TS)}
-    if view == "hourly_peaks":
-        return {HOME: F.col(HOME), "window_start": F.date_trunc("hour", TS).cast("timestamp_ntz")}
-    return {HOME: F.col(HOME), TS: F.col(TS)}
-
-
-def _with_groups(df: DataFrame, cols: dict) -> DataFrame:
-    return df.select("*", *[e.alias(f"__g_{n}") for n, e in cols.items()])
+def summary_from_state(state: DataFrame) -> DataFrame:
+    """Rounded means from running counts and sums; groups whose rows were all retracted disappear."""
+    out = [F.col(HOME), F.col("month").cast("int").alias("month")]
+    for name, _, places in SUMMARY:
+        n, s = F.col(f"n_{name}"), F.col(f"s_{name}")
+        out.append(F.when(n > 0, F.round(s / n, places)).cast("double").alias(name))
+    return state.filter(F.col("rows") > 0).select(*out)
 
 
 class TopicCleaner:
@@ -87,43 +106,48 @@ class TopicCleaner:
         self.value = value
         self.views = list(views)
         self.threshold = Decimal(threshold)
+        self.clean = DayTable(f"{self.root}/clean")
+        self.peaks = DayTable(f"{self.root}/hourly_peaks")
+        self.monthly_root = f"{self.root}/monthly_state"
 
-    def table_root(self, name: str) -> str:
-        return f"{self.root}/{name}"
-
-    def _compute_view(self, name: str, clean: DataFrame) -> DataFrame:
-        if name == "monthly_summary":
-            return _monthly_view(clean)
-        if name == "threshold_alerts":
-            return _alerts_view(clean, self.threshold)
-        if name == "hourly_peaks":
-            return _peaks_view(clean)
-        raise ValueError(name)
+    def _stage(self, batch: DataFrame, stage: str) -> None:
+        spark = batch.sparkSession
+        alert = (F.col("temperature_bureau") >= F.lit(self.threshold)).alias("alert")
+        rows = _valid_readings(batch, self.value, self.arrival).select("*", F.coalesce(alert, F.lit(False)).alias("alert"))
+        winners = with_day(keep_last(rows, KEY, self.arrival))
+        merged = self.clean.merged_days(spark, winners, KEY, self.arrival)
+        merged.write.mode("overwrite").partitionBy(DAY).parquet(f"{stage}/merged")
+        if "monthly_summary" in self.views:
+            keys = winners.select(*KEY)
+            days = winners.select(DAY).distinct()
+            before = self.clean.days_of(spark, days)
+            after = spark.read.parquet(f"{stage}/merged").join(keys, KEY, "left_semi")
+            change = _contributions(after, 1)
+            if before is not None:
+                change = change.unionByName(_contributions(before.join(keys, KEY, "left_semi"), -1))
+            _sum_state(change).write.mode("overwrite").parquet(f"{stage}/monthly_change")
+        write_text(spark, f"{stage}/_STAGED", "")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        winners = keep_last(_valid_readings(batch, self.value, self.arrival), KEY, self.arrival)
-        clean_root = self.table_root("clean")
-        if not snapshots.has_version(spark, clean_root, batch_id):
-            old = snapshots.read_before(spark, clean_root, batch_id)
-            snapshots.write_version(merge_latest(old, winners, self.arrival), clean_root, batch_id)
-        clean = spark.read.parquet(snapshots.version_path(clean_root, batch_id))
-        for name in self.views:
-            view_root = self.table_root(name)
-            if snapshots.has_version(spark, view_root, batch_id):
-                continue
-            cols = _group_columns(name)
-            gnames = [f"__g_{n}" for n in cols]
-            groups = _with_groups(winners, cols).select(*gnames).distinct()
-            touched = _with_groups(clean, cols).join(groups, gnames, "left_semi").drop(*gnames)
-            fresh = self._compute_view(name, touched)
-            old = snapshots.read_before(spark, view_root, batch_id)
-            if old is None:
-                table = fresh
-            else:
-                renamed = groups.select(*[F.col(f"__g_{n}").alias(n) for n in cols])
-                table = old.join(renamed, list(cols), "left_anti").unionByName(fresh)
-            snapshots.write_version(table, view_root, batch_id)
+        stage = f"{self.root}/_batches/{batch_id:012d}"
+        if not exists(spark, f"{stage}/_STAGED"):
+            self._stage(batch, stage)
+        merged = spark.read.parquet(f"{stage}/merged")
+        if merged.isEmpty():
+            return
+        self.clean.replace_days(merged)
+        if "hourly_peaks" in self.views:
+            self.peaks.replace_days(
+                merged.groupBy(HOME, F.date_trunc("hour", TS).cast("timestamp_ntz").alias("window_start"), DAY).agg(
+                    F.count(F.lit(1)).alias("readings"), F.max("air_salon").alias("peak")
+                )
+            )
+        if "monthly_summary" in self.views and not snapshots.has_version(spark, self.monthly_root, batch_id):
+            change = spark.read.parquet(f"{stage}/monthly_change")
+            old = snapshots.read_before(spark, self.monthly_root, batch_id)
+            state = change if old is None else _sum_state(old.unionByName(change))
+            snapshots.write_version(state, self.monthly_root, batch_id)
 
     def run(self, stream: DataFrame, checkpoint: str, drain: bool = True, trigger_seconds: int = 60):
         writer = stream.writeStream.foreachBatch(self.process).option("checkpointLocation", checkpoint)
@@ -133,12 +157,31 @@ class TopicCleaner:
             query.awaitTermination()
         return query
 
+    def _clean_rows(self, spark: SparkSession) -> DataFrame:
+        table = self.clean.read(spark)
+        if table is None:
+            schema = "home string, timestamp timestamp_ntz, " + ", ".join(f"{m} decimal(28,15)" for m in MEASURES)
+            return spark.createDataFrame([], schema + ", alert boolean")
+        return table
+
     def clean_table(self, spark: SparkSession) -> DataFrame:
-        df = snapshots.read_latest(spark, self.table_root("clean"))
-        return df.select(HOME, TS, *MEASURES)
+        return self._clean_rows(spark).select(HOME, TS, *MEASURES)
 
     def view(self, spark: SparkSession, name: str) -> DataFrame:
-        return snapshots.read_latest(spark, self.table_root(name))
+        if name == "threshold_alerts":
+            return self._clean_rows(spark).filter(F.col("alert")).select(HOME, TS, "temperature_bureau")
+        if name == "hourly_peaks":
+            peaks = self.peaks.read(spark)
+            if peaks is None:
+                return spark.createDataFrame([], "home string, window_start timestamp_ntz, readings bigint, peak decimal(28,15)")
+            return peaks.select(HOME, "window_start", "readings", "peak")
+        if name == "monthly_summary":
+            state = snapshots.read_latest(spark, self.monthly_root)
+            if state is None:
+                return spark.createDataFrame([], "home string, month int, temp_salon double, temp_bureau double, "
+                                                 "hum_salon double, hum_bureau double, air_salon double")
+            return summary_from_state(state)
+        raise ValueError(name)
 
 
 def outcome_counts(messages: DataFrame) -> DataFrame:
