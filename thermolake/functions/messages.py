@@ -19,7 +19,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from thermolake.functions.text import strip
-from thermolake.schema import HOME, MEASURES, MESSAGE_FIELDS, TS
+from thermolake.schema import MESSAGE_FIELDS
 
 JSON_OPTIONS = {
     "allowSingleQuotes": "false",
@@ -57,5 +57,3 @@ def object_keys(value: Column) -> Column:
     """Distinct top-level field names of a message text that is one strict object."""
     return F.array_distinct(F.json_object_keys(strip(value)))
 
-
-__all__ = ["decode", "field_text", "object_keys", "HOME", "TS", "MEASURES"]

@@ -22,24 +22,3 @@ def numeric_text(col: Column, dtype: str = DEC_TEXT) -> Column:
     """
     s = strip(col)
     return F.when(s.rlike(NUMBER_PATTERN), s.try_cast(dtype))
-
-
-def variant_kind(v: Column) -> Column:
-    """JSON type of a variant field: STRING, BIGINT, DECIMAL(p,s), DOUBLE, VOID, ... or null if absent."""
-    return F.schema_of_variant(v)
-
-
-def json_number_or_text(v: Column, kind: Column, dtype: str = DEC_TEXT) -> Column:
-    """Decimal value of a message field under the numeric rule, or null.
-
-    A JSON string must hold numeric text; a JSON number is read exactly from
-    its text (integers and plain decimals are kept exact by the variant, and
-    exponent forms go through their shortest text). Booleans, arrays, objects
-    and nulls are not numbers.
-    """
-    as_text = v.cast("string")
-    return (
-        F.when(kind == F.lit("STRING"), numeric_text(as_text, dtype))
-        .when(kind.isin("BIGINT", "INT", "SMALLINT", "TINYINT") | kind.startswith("DECIMAL"), v.try_cast(dtype))
-        .when(kind.isin("DOUBLE", "FLOAT"), as_text.try_cast(dtype))
-    )

@@ -15,7 +15,7 @@ from thermolake.operators import cleaning, ranking
 from thermolake.plans import approximate, diagnostics, profiles, quality, reports
 from thermolake.plans.report import report_lines as format_report
 from thermolake.plans.report import write_report
-from thermolake.schema import HOME, MEASURES, OUTCOMES, TS
+from thermolake.schema import HOME, OUTCOMES
 from thermolake.session import fresh_dir
 from thermolake.sources import clean_zone, raw_zone, snapshots, topic, warehouse
 from thermolake.sources.tables import read_table
@@ -363,5 +363,3 @@ def approx_rank_band_contrast(spark: SparkSession, folder: str) -> DataFrame:
 def approx_global_percent_rank(spark: SparkSession, folder: str) -> DataFrame:
     return approximate.global_percent_rank(_readings(spark, folder))
 
-
-__all__ = ["HOME", "MEASURES", "TS"]

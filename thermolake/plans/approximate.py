@@ -104,7 +104,7 @@ def rank_band_contrast(
     return rows.agg(band(in_low).alias("low_band_mean"), band(in_high).alias("high_band_mean"))
 
 
-def global_percent_rank(readings: DataFrame, points: int = 2000, accuracy: int = ACCURACY) -> DataFrame:
+def global_percent_rank(readings: DataFrame, points: int = 400, accuracy: int = ACCURACY) -> DataFrame:
     """Percent rank by office-minus-living-room temperature with a bounded rank error.
 
     ``points`` approximate quantiles of the non-null differences split the

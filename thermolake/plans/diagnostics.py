@@ -9,7 +9,6 @@ from thermolake.functions.messages import decode, object_keys
 from thermolake.functions.text import is_blank
 from thermolake.functions.timestamps import parse_reading_time, seconds_between
 from thermolake.operators.cleaning import tag_raw_lines, txt_files
-from thermolake.operators.dedup import keep_last
 from thermolake.operators.validation import tag_messages
 from thermolake.schema import HOME, MEASURES, MESSAGE_FIELDS, REASONS, TS
 
@@ -197,8 +196,6 @@ def primary_key_violations(rows: DataFrame) -> DataFrame:
     )
 
 
-__all__ = ["keep_last"]
-
 
 # Reference SQL (DuckDB) for the diagnostics that need no JSON decoding, over
 # the tables registered under their own names.
