@@ -124,3 +124,22 @@ def test_incremental_clean_equals_full_clean(spark, odd, scratch):
     assert IncrementalCleaner(scratch).run(lines) == 0
     assert rows(cleaner.table(spark)) == rows(cleaning.clean_raw_lines(lines))
     assert set(cleaner.table(spark).columns) == {"home", "timestamp", *MEASURES}
+
+
+def test_canonical_lines_match_shortest_double_text(spark, odd):
+    from decimal import Decimal
+
+    def text(v):
+        s = repr(float(v))
+        if "e" in s:
+            s = format(Decimal(s), "f")
+            s = s if "." in s else s + ".0"
+        return s
+
+    readings = read_table(spark, odd, "sensor_data")
+    got = {(r.home, r.timestamp): r.line for r in clean_zone.canonical_lines(readings).collect()}
+    complete = [r for r in readings.collect() if all(r[m] is not None for m in MEASURES)]
+    assert len(got) == len(complete)
+    for r in complete:
+        want = ",".join([r.home, r.timestamp.strftime("%Y-%m-%d %H:%M:%S")] + [text(r[m]) for m in MEASURES])
+        assert got[(r.home, r.timestamp)] == want

@@ -2,8 +2,8 @@
 
 Means are taken over exact decimals (Spark's decimal ``avg`` keeps four extra
 digits) and rounded half away from zero before turning into doubles.
-Correlations use Spark's numerically stable online moments and return null for
-fewer than two pairs or a constant side, detected exactly on the decimals.
+Correlations use Spark's numerically stable online moments over doubles and
+return null for fewer than two pairs or a constant side.
 """
 
 from __future__ import annotations
@@ -22,13 +22,17 @@ def both(x: Column, y: Column) -> Column:
 
 
 def pearson(x: Column, y: Column) -> Column:
-    """Population Pearson correlation over rows where both are non-null; null if undefined."""
+    """Population Pearson correlation over rows where both are non-null; null if undefined.
+
+    Works on doubles: the constant test compares the extremes of each side,
+    which is exact for values of up to 15 significant digits and keeps the
+    aggregation buffers primitive.
+    """
     ok = both(x, y)
-    xs, ys = F.when(ok, x), F.when(ok, y)
-    xd, yd = xs.cast("double"), ys.cast("double")
-    constant = (F.min(xs) == F.max(xs)) | (F.min(ys) == F.max(ys))
+    xd, yd = F.when(ok, x.cast("double")), F.when(ok, y.cast("double"))
+    constant = (F.min(xd) == F.max(xd)) | (F.min(yd) == F.max(yd))
     value = F.covar_pop(xd, yd) / (F.stddev_pop(xd) * F.stddev_pop(yd))
-    return F.when((F.count(xs) >= 2) & ~constant, value)
+    return F.when((F.count(xd) >= 2) & ~constant, value)
 
 
 def pair_count(x: Column, y: Column) -> Column:

@@ -15,7 +15,7 @@ names match case-sensitively. Unknown fields are skipped, never built.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from thermolake.functions.text import strip
@@ -42,6 +42,11 @@ def decode(value: Column) -> Column:
     return F.when(v.startswith("{") & single, wrapped.getField("k"))
 
 
+def with_body(df: DataFrame, value: str = "value", name: str = "__body") -> DataFrame:
+    """Add the decoded body once, behind a generator so that filters on it are not pushed below the parse."""
+    return df.select("*", F.inline(F.array(F.struct(decode(F.col(value)).alias(name)))))
+
+
 def field_text(v: Column) -> Column:
     """Text of a field: a string's content, a number's digits, other JSON as JSON text."""
     kind = F.schema_of_variant(v)

@@ -108,6 +108,10 @@ def home_coverage(spark: SparkSession, folder: str) -> DataFrame:
     return profiles.home_coverage(_readings(spark, folder))
 
 
+def daily_completeness_by_home(spark: SparkSession, folder: str) -> DataFrame:
+    return profiles.daily_completeness(_readings(spark, folder))
+
+
 def latest_reading_per_home(spark: SparkSession, folder: str) -> DataFrame:
     return profiles.latest_reading_per_home(_readings(spark, folder))
 
@@ -265,11 +269,17 @@ def canonical_csv_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def merge_new_readings(spark: SparkSession, folder: str) -> DataFrame:
-    """Upsert the cleaned topic readings into the readings table, as a new table version."""
+    """Upsert the cleaned topic readings into the readings table, as a new table version.
+
+    The batch is written once, so the key check and the merge read it instead
+    of cleaning the topic twice.
+    """
     work = fresh_dir(spark, "merge_new_readings")
-    merged = warehouse.merge_readings(_readings(spark, folder), cleaning.clean_messages(_topic(spark, folder)))
-    snapshots.write_version(merged, work, 1)
-    return snapshots.read_latest(spark, work)
+    cleaning.clean_messages(_topic(spark, folder)).write.parquet(f"{work}/batch")
+    batch = spark.read.parquet(f"{work}/batch")
+    merged = warehouse.merge_readings(_readings(spark, folder), batch)
+    snapshots.write_version(merged, f"{work}/table", 1)
+    return snapshots.read_latest(spark, f"{work}/table")
 
 
 def publish_source_csv(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from thermolake.functions.messages import decode, field_text
+from thermolake.functions.messages import field_text, with_body
 from thermolake.operators.dedup import keep_last
+from thermolake.operators.partitioning import spread
 from thermolake.operators.validation import tag_messages, tag_source_rows
 from thermolake.schema import DEC_TEXT, HOME, MEASURES, TS
 
@@ -63,8 +64,7 @@ def coerce_measures(lines: DataFrame, dtype: str = DEC_TEXT) -> DataFrame:
 
 def parse_messages(messages: DataFrame) -> DataFrame:
     """Known fields of every message that is one strict JSON object, as text."""
-    body = decode(F.col("value"))
-    parsed = messages.select("partition", "offset", body.alias("__body")).filter(F.col("__body").isNotNull())
+    parsed = with_body(spread(messages).select("partition", "offset", "value")).filter(F.col("__body").isNotNull())
     order = [HOME, TS] + MEASURES
     return parsed.select(
         "partition", "offset", *[field_text(F.col("__body").getField(f)).alias(f) for f in order]
