@@ -143,3 +143,22 @@ def test_canonical_lines_match_shortest_double_text(spark, odd):
     for r in complete:
         want = ",".join([r.home, r.timestamp.strftime("%Y-%m-%d %H:%M:%S")] + [text(r[m]) for m in MEASURES])
         assert got[(r.home, r.timestamp)] == want
+
+
+def test_zone_runs_read_only_new_files(spark, odd, scratch):
+    lines = read_table(spark, odd, "raw_lines")
+    by_file = {}
+    for r in lines.collect():
+        by_file.setdefault((r.partition, r.file_name), []).append((r.line_no, r.line))
+    names = sorted(by_file)
+    cleaner = IncrementalCleaner(f"{scratch}/state")
+    for part in (names[::3], names[1::3], names[2::3]):
+        for p, name in part:
+            folder = f"{scratch}/zone/partition={p}"
+            os.makedirs(folder, exist_ok=True)
+            body = "".join(text + "\n" for _, text in sorted(by_file[(p, name)]))
+            with open(f"{folder}/{name}", "w", encoding="utf-8", newline="") as f:
+                f.write(body)
+        cleaner.run_zone(spark, f"{scratch}/zone", f"{scratch}/ckpt")
+    cleaner.run_zone(spark, f"{scratch}/zone", f"{scratch}/ckpt")
+    assert rows(cleaner.table(spark)) == rows(cleaning.clean_raw_lines(lines))

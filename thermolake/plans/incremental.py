@@ -47,15 +47,37 @@ class IncrementalCleaner:
         count = new_files.count()
         if count == 0:
             return 0
-        batch = _valid_readings(finished.join(new_files, "file_name", "left_semi"), "line", RAW_ARRIVAL)
-        winners = with_day(keep_last(batch, [HOME, TS], RAW_ARRIVAL))
-        merged = self.clean.merged_days(spark, winners, [HOME, TS], RAW_ARRIVAL)
-        stage = f"{staged}-merged"
-        merged.write.mode("overwrite").partitionBy("day").parquet(stage)
-        self.clean.replace_days(spark.read.parquet(stage))
+        self.merge_lines(finished.join(new_files, "file_name", "left_semi"), staged)
         new_files.write.mode("append").parquet(self.ledger)
         return count
 
+    def merge_lines(self, lines: DataFrame, stage: str) -> None:
+        """Validate a batch of raw lines and merge them into the days they touch."""
+        spark = lines.sparkSession
+        batch = _valid_readings(lines, "line", RAW_ARRIVAL)
+        winners = with_day(keep_last(batch, [HOME, TS], RAW_ARRIVAL))
+        merged = self.clean.merged_days(spark, winners, [HOME, TS], RAW_ARRIVAL)
+        merged.write.mode("overwrite").partitionBy("day").parquet(f"{stage}-merged")
+        self.clean.replace_days(spark.read.parquet(f"{stage}-merged"))
+
+    def run_zone(self, spark: SparkSession, zone: str, checkpoint: str):
+        """Clean the new finished files of a text raw zone, tracked by a file-stream checkpoint.
+
+        Each run lists the zone, reads only files the checkpoint has not seen,
+        merges them, and stops; a restart resumes from the checkpoint.
+        """
+        from thermolake.sources.raw_zone import stream_text_zone
+
+        def merge(batch: DataFrame, batch_id: int) -> None:
+            self.merge_lines(batch, f"{self.root}/_runs/zone-batch-{batch_id:012d}")
+
+        query = (
+            stream_text_zone(spark, zone).writeStream.foreachBatch(merge)
+            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+        )
+        query.awaitTermination()
+        return query
+
     def table(self, spark: SparkSession) -> DataFrame:
         table = self.clean.read(spark)
         if table is None:
