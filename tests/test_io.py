@@ -162,3 +162,16 @@ def test_zone_runs_read_only_new_files(spark, odd, scratch):
         cleaner.run_zone(spark, f"{scratch}/zone", f"{scratch}/ckpt")
     cleaner.run_zone(spark, f"{scratch}/zone", f"{scratch}/ckpt")
     assert rows(cleaner.table(spark)) == rows(cleaning.clean_raw_lines(lines))
+
+
+def test_landing_check_fails_without_finished_lines(spark):
+    from thermolake.plans.diagnostics import EmptyRawZone, landing_check
+
+    schema = "partition int, file_name string, line_no int, line string"
+    with pytest.raises(EmptyRawZone):
+        landing_check(spark.createDataFrame([], schema))
+    only_unfinished = spark.createDataFrame([(0, "home_readings+0+000000000000.txt.tmp", 1, "{}")], schema)
+    with pytest.raises(EmptyRawZone):
+        landing_check(only_unfinished)
+    ok = spark.createDataFrame([(0, "a.txt", 1, ""), (0, "a.txt", 2, "x"), (1, "b.txt", 1, "y")], schema)
+    assert sorted(tuple(r) for r in landing_check(ok).collect()) == [(0, 1, 2), (1, 1, 1)]
