@@ -93,8 +93,15 @@ def report_lines(readings: DataFrame) -> DataFrame:
 
 
 def write_report(lines: DataFrame, path: str) -> None:
-    """Write the report as one UTF-8 text file (the report is a few dozen lines)."""
-    lines.orderBy("section", "line_no").select("line").coalesce(1).write.mode("overwrite").text(path)
+    """Write the report as one UTF-8 text file.
+
+    The report is a few dozen lines, so it is gathered into one partition and
+    sorted there, which avoids the sampling pass of a global sort.
+    """
+    (
+        lines.coalesce(1).sortWithinPartitions("section", "line_no").select("line")
+        .write.mode("overwrite").text(path)
+    )
 
 
 def read_report(spark: SparkSession, path: str) -> list[str]:
