@@ -7,8 +7,8 @@ does not name a real wall-clock instant), ``missing_measure`` (a measure
 absent, null or empty) and ``non_numeric`` (a measure that is not a number
 below 10^13). A message that passes all of them is a valid reading.
 
-All rules are column expressions on one projection, so a scan of the raw zone
-is parsed once and never leaves the JVM.
+All rules are column expressions, so a scan of the raw zone is parsed once
+and never leaves the JVM.
 """
 
 from __future__ import annotations
@@ -18,11 +18,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from thermolake.functions.messages import decode
+from thermolake.functions import sql_text as sql
 from thermolake.functions.numbers import numeric_text
-from thermolake.operators.partitioning import spread
-from thermolake.functions.text import is_blank
 from thermolake.functions.timestamps import parse_reading_time
+from thermolake.operators.partitioning import spread
 from thermolake.schema import DEC_TEXT, HOME, MEASURES, TS
 
 
@@ -30,18 +29,6 @@ def _any(cols: list[Column]) -> Column:
     return reduce(lambda a, b: a | b, cols)
 
 
-def _missing(kind: Column, text: Column) -> Column:
-    # absent (kind null), JSON null (VOID) or the empty string
-    return kind.isNull() | (kind == F.lit("VOID")) | ((kind == F.lit("STRING")) & (text == F.lit("")))
-
-
-_NUMBER_KINDS = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
-
-
-def _is_number(kind: Column) -> Column:
-    return kind.isin(*_NUMBER_KINDS) | kind.startswith("DECIMAL")
-
-
 def tag_messages(df: DataFrame, value: str = "value", dtype: str = DEC_TEXT) -> DataFrame:
     """Add ``reason`` (first failing rule or null), ``home``, ``ts`` and the 12 measures.
 
@@ -50,53 +37,46 @@ def tag_messages(df: DataFrame, value: str = "value", dtype: str = DEC_TEXT) ->
     value under the numeric rule, or null. Extra fields are ignored.
 
     The work is staged in projections (parse; field types and texts; values;
-    outcome) so that each expression is evaluated once per message.
+    outcome) so that each expression is evaluated once per message, and the
+    stages are SQL text so that building the plan takes a few calls.
     """
-    keep = list(df.columns)
+    keep = [sql.name(c) for c in df.columns]
     fields = [HOME, TS] + MEASURES
-    parsed = spread(df).select(
-        *keep, decode(F.col(value)).alias("__b"), is_blank(F.col(value)).alias("__blank")
-    )
-    b = F.col("__b")
-    typed = parsed.select(
+    v = sql.name(value)
+    parsed = spread(df).selectExpr(*keep, f"{sql.decode(v)} AS __b", f"{sql.is_blank(v)} AS __blank")
+    typed = parsed.selectExpr(
         *keep,
         "__blank",
-        b.isNull().alias("__bad_json"),
-        *[F.schema_of_variant(b.getField(f)).alias(f"__k_{f}") for f in fields],
-        *[b.getField(f).cast("string").alias(f"__t_{f}") for f in fields],
+        "__b IS NULL AS __bad_json",
+        *[f"schema_of_variant(__b.{sql.name(f)}) AS __k_{f}" for f in fields],
+        *[f"CAST(__b.{sql.name(f)} AS STRING) AS __t_{f}" for f in fields],
     )
-    kind = {f: F.col(f"__k_{f}") for f in fields}
-    text = {f: F.col(f"__t_{f}") for f in fields}
-    valued = typed.select(
+    no_measure = " OR ".join(sql.missing(f"__k_{m}", f"__t_{m}") for m in MEASURES)
+    valued = typed.selectExpr(
         *keep,
         "__blank",
         "__bad_json",
-        (_missing(kind[HOME], text[HOME]) | _missing(kind[TS], text[TS])).alias("__no_key"),
-        (kind[HOME] == F.lit("STRING")).alias("__home_ok"),
-        F.when(kind[HOME] == F.lit("STRING"), text[HOME]).alias("__home"),
-        F.when(kind[TS] == F.lit("STRING"), parse_reading_time(text[TS])).alias("__ts"),
-        _any([_missing(kind[m], text[m]) for m in MEASURES]).alias("__no_measure"),
+        f"({sql.missing('__k_home', '__t_home')} OR {sql.missing('__k_timestamp', '__t_timestamp')}) AS __no_key",
+        "__k_home = 'STRING' AS __home_ok",
+        "CASE WHEN __k_home = 'STRING' THEN __t_home END AS __home",
+        f"CASE WHEN __k_timestamp = 'STRING' THEN {sql.reading_time('__t_timestamp')} END AS __ts",
+        f"({no_measure}) AS __no_measure",
         *[
-            F.when(kind[m] == F.lit("STRING"), numeric_text(text[m], dtype))
-            .when(_is_number(kind[m]), text[m].try_cast(dtype))
-            .alias(m)
+            f"CASE WHEN __k_{m} = 'STRING' THEN {sql.numeric_text(f'__t_{m}', dtype)} "
+            f"WHEN {sql.is_number(f'__k_{m}')} THEN try_cast(__t_{m} AS {dtype}) END AS {m}"
             for m in MEASURES
         ],
     )
+    bad_measure = " OR ".join(f"{m} IS NULL" for m in MEASURES)
     reason = (
-        F.when(F.col("__blank"), F.lit("blank"))
-        .when(F.col("__bad_json"), F.lit("malformed_json"))
-        .when(F.col("__no_key"), F.lit("missing_key"))
-        .when(~F.col("__home_ok") | F.col("__ts").isNull(), F.lit("bad_key"))
-        .when(F.col("__no_measure"), F.lit("missing_measure"))
-        .when(_any([F.col(m).isNull() for m in MEASURES]), F.lit("non_numeric"))
-    )
-    tags = F.struct(
-        reason.alias("reason"), F.col("__home").alias(HOME), F.col("__ts").alias("ts"), *MEASURES
+        "CASE WHEN __blank THEN 'blank' WHEN __bad_json THEN 'malformed_json' "
+        "WHEN __no_key THEN 'missing_key' WHEN NOT __home_ok OR __ts IS NULL THEN 'bad_key' "
+        f"WHEN __no_measure THEN 'missing_measure' WHEN {bad_measure} THEN 'non_numeric' END"
     )
+    tags = f"struct({reason} AS reason, __home AS home, __ts AS ts, {', '.join(MEASURES)})"
     # The generator is an optimisation barrier: filters on the tags stay above
     # it instead of being pushed down with a copy of the JSON parse inlined.
-    return valued.select(*keep, F.inline(F.array(tags)))
+    return valued.selectExpr(*keep, f"inline(array({tags}))")
 
 
 def _empty(name: str) -> Column:
