@@ -31,13 +31,13 @@ JSON_OPTIONS = {
     "allowUnquotedControlChars": "false",
 }
 
-_FIELDS_SCHEMA = "k struct<" + ", ".join(f"`{f}`: variant" for f in MESSAGE_FIELDS) + ">"
+FIELDS_SCHEMA = "k struct<" + ", ".join(f"`{f}`: variant" for f in MESSAGE_FIELDS) + ">"
 
 
 def decode(value: Column) -> Column:
     """Struct of the message's known fields as variants, or null if not one strict object."""
     v = strip(value)
-    wrapped = F.from_json(F.concat(F.lit('{"k":'), v, F.lit("}")), _FIELDS_SCHEMA, JSON_OPTIONS)
+    wrapped = F.from_json(F.concat(F.lit('{"k":'), v, F.lit("}")), FIELDS_SCHEMA, JSON_OPTIONS)
     single = F.json_array_length(F.concat(F.lit("["), v, F.lit("]"))) == F.lit(1)
     return F.when(v.startswith("{") & single, wrapped.getField("k"))
 

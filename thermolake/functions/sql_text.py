@@ -10,7 +10,7 @@ helpers.
 
 from __future__ import annotations
 
-from thermolake.functions.messages import _FIELDS_SCHEMA, JSON_OPTIONS
+from thermolake.functions.messages import FIELDS_SCHEMA, JSON_OPTIONS
 from thermolake.functions.numbers import NUMBER_PATTERN
 from thermolake.functions.text import WHITESPACE
 from thermolake.functions.timestamps import TIMESTAMP_PATTERN
@@ -35,7 +35,7 @@ WS = literal(WHITESPACE)
 TS_PATTERN = literal(TIMESTAMP_PATTERN)
 NUM_PATTERN = literal(NUMBER_PATTERN)
 OPTIONS = "map(" + ", ".join(f"{literal(k)}, {literal(v)}" for k, v in JSON_OPTIONS.items()) + ")"
-SCHEMA = literal(_FIELDS_SCHEMA)
+SCHEMA = literal(FIELDS_SCHEMA)
 
 
 def name(column: str) -> str:
