@@ -94,3 +94,19 @@ def test_distributed_percent_rank_equals_builtin(spark):
     w = Window.partitionBy("home").orderBy(d.asc_nulls_last())
     builtin_home = df.select("home", "timestamp", F.percent_rank().over(w).alias("pct"))
     assert sorted(map(tuple, by_home.collect())) == sorted(map(tuple, builtin_home.collect()))
+
+
+def test_short_runs_with_frequent_repeats(spark):
+    # made-up readings drawn from three levels, so runs of every length occur
+    rng = random.Random(11)
+    out = []
+    t = dt.datetime(2024, 5, 1, 22, 0)
+    for i in range(300):
+        t += dt.timedelta(minutes=rng.choice([15, 15, 60, 180]))
+        vals = {m: (None if rng.random() < 0.05 else Decimal(rng.choice([20, 21, 22]))) for m in MEASURES}
+        out.append(("hm-r" + str(i % 2), t, *[vals[m] for m in MEASURES]))
+    df = spark.createDataFrame(out, READING_SCHEMA)
+    for min_rows in (2, 3):
+        got = sorted(tuple(r) for r in quality.stuck_sensor_runs(df, min_rows=min_rows).collect())
+        assert got == model_runs(out, min_rows)
+        assert got

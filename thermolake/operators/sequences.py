@@ -64,6 +64,47 @@ def with_previous(
     return out
 
 
+def with_neighbours(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: str,
+    cols: Sequence[str],
+    chunk: Column | None = None,
+) -> DataFrame:
+    """Add ``prev_<c>`` and ``next_<c>`` for each of ``cols``: the values of the rows before and after by ``order``.
+
+    Chunk edges take their neighbours from a table with the first and last row
+    of every chunk. Leaves a ``__chunk`` column.
+    """
+    keys = list(keys)
+    cols = list(cols)
+    staged = df.withColumn(CHUNK, chunk if chunk is not None else day_chunk(order))
+    w = Window.partitionBy(*keys, CHUNK).orderBy(order)
+    local = staged.select(
+        "*",
+        F.lag(order).over(w).alias("__prev_order"),
+        F.lead(order).over(w).alias("__next_order"),
+        *[F.lag(c).over(w).alias(f"prev_{c}") for c in cols],
+        *[F.lead(c).over(w).alias(f"next_{c}") for c in cols],
+    )
+    ends = staged.groupBy(*keys, CHUNK).agg(
+        F.min_by(F.struct(*cols), F.col(order)).alias("__first"),
+        F.max_by(F.struct(*cols), F.col(order)).alias("__last"),
+    )
+    wc = Window.partitionBy(*keys).orderBy(CHUNK)
+    edges = ends.select(
+        *keys, CHUNK, F.lag("__last").over(wc).alias("__prev_last"), F.lead("__first").over(wc).alias("__next_first")
+    )
+    joined = local.join(edges, [*keys, CHUNK], "left")
+    first, last = F.col("__prev_order").isNull(), F.col("__next_order").isNull()
+    added = {f"prev_{c}" for c in cols} | {f"next_{c}" for c in cols} | {"__prev_order", "__next_order"}
+    return joined.select(
+        *[c for c in local.columns if c not in added],
+        *[F.when(first, F.col("__prev_last").getField(c)).otherwise(F.col(f"prev_{c}")).alias(f"prev_{c}") for c in cols],
+        *[F.when(last, F.col("__next_first").getField(c)).otherwise(F.col(f"next_{c}")).alias(f"next_{c}") for c in cols],
+    )
+
+
 def with_run_id(df: DataFrame, keys: Sequence[str], order: str, start: str) -> DataFrame:
     """Add ``run_id``: the number of rows with ``start`` true up to and including this row, within ``keys``.
 

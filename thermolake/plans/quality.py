@@ -44,18 +44,29 @@ def co2_episodes(
 
 
 def stuck_sensor_runs(readings: DataFrame, min_rows: int = 24) -> DataFrame:
-    """Runs of one exact non-null value repeated over at least ``min_rows`` consecutive readings of a measure."""
-    long = readings.select(
-        HOME, TS, F.explode(F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).alias("value")) for m in MEASURES])).alias("__m")
-    ).select(HOME, TS, "__m.measure", "__m.value")
-    keys = [HOME, "measure"]
-    prev = sequences.with_previous(long, keys, TS, ["value"])
-    same = F.coalesce(F.col("prev_value") == F.col("value"), F.lit(False))
-    flagged = prev.withColumn("__start", F.col("value").isNotNull() & ~same)
-    runs = sequences.with_run_id(flagged, keys, TS, "__start")
+    """Runs of one exact non-null value repeated over at least ``min_rows`` consecutive readings of a measure.
+
+    Each measure's previous and next values come from one pass over the wide
+    rows. Only values equal to a neighbour can belong to a run of two or more,
+    so only those are turned into (home, measure) rows and numbered. A run
+    starts where the value differs from the previous reading, judged on the
+    full sequence.
+    """
+    wide = sequences.with_neighbours(readings.select(HOME, TS, *MEASURES), [HOME], TS, MEASURES)
+    entries = []
+    for m in MEASURES:
+        v, prev, nxt = F.col(m), F.col(f"prev_{m}"), F.col(f"next_{m}")
+        repeated = v.isNotNull() & (F.coalesce(v == prev, F.lit(False)) | F.coalesce(v == nxt, F.lit(False)))
+        start = ~F.coalesce(v == prev, F.lit(False))
+        entries.append(
+            F.when(repeated, F.struct(F.lit(m).alias("measure"), v.alias("value"), start.alias("__start")))
+        )
+    long = wide.select(
+        HOME, TS, sequences.CHUNK, F.explode(F.filter(F.array(*entries), lambda e: e.isNotNull())).alias("__m")
+    ).select(HOME, TS, sequences.CHUNK, "__m.measure", "__m.value", "__m.__start")
+    runs = sequences.with_run_id(long, [HOME, "measure"], TS, "__start")
     return (
-        runs.filter(F.col("value").isNotNull())
-        .groupBy(HOME, "measure", "run_id")
+        runs.groupBy(HOME, "measure", "run_id")
         .agg(
             F.min(TS).alias("run_start"),
             F.max(TS).alias("run_end"),
