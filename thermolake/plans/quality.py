@@ -61,9 +61,11 @@ def stuck_sensor_runs(readings: DataFrame, min_rows: int = 24) -> DataFrame:
         entries.append(
             F.when(repeated, F.struct(F.lit(m).alias("measure"), v.alias("value"), start.alias("__start")))
         )
-    long = wide.select(
-        HOME, TS, sequences.CHUNK, F.explode(F.filter(F.array(*entries), lambda e: e.isNotNull())).alias("__m")
-    ).select(HOME, TS, sequences.CHUNK, "__m.measure", "__m.value", "__m.__start")
+    long = (
+        wide.select(HOME, TS, sequences.CHUNK, F.explode(F.array(*entries)).alias("__m"))
+        .filter(F.col("__m").isNotNull())
+        .select(HOME, TS, sequences.CHUNK, "__m.measure", "__m.value", "__m.__start")
+    )
     runs = sequences.with_run_id(long, [HOME, "measure"], TS, "__start")
     return (
         runs.groupBy(HOME, "measure", "run_id")
