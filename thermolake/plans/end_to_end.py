@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thermolake.operators.cleaning import clean_messages
-from thermolake.plans.diagnostics import EmptyRawZone
 from thermolake.plans.report import report_lines, write_report
 from thermolake.sources.clean_zone import read_csv_export, write_clean_csv
 from thermolake.sources.topic import publish, subscribe
@@ -34,11 +33,8 @@ class ChainResult:
 
 
 def landed_counts(landed: DataFrame) -> DataFrame:
-    """Rows per landed partition; fails when nothing landed."""
-    counts = landed.groupBy("partition").agg(F.count(F.lit(1)).alias("rows"))
-    if counts.isEmpty():
-        raise EmptyRawZone("no message landed")
-    return counts
+    """Rows per landed partition (the landing itself fails when nothing landed)."""
+    return landed.groupBy("partition").agg(F.count(F.lit(1)).alias("rows"))
 
 
 def run_chain(
