@@ -20,7 +20,7 @@ from thermolake.operators.cleaning import RAW_ARRIVAL, txt_files
 from thermolake.operators.dedup import keep_last
 from thermolake.schema import HOME, MEASURES, READING_DDL, TS
 from thermolake.sources.files import exists
-from thermolake.sources.partitioned import DayTable, with_day
+from thermolake.sources.partitioned import DayTable, by_day, with_day
 from thermolake.streaming.upsert import _valid_readings
 
 
@@ -57,7 +57,7 @@ class IncrementalCleaner:
         batch = _valid_readings(lines, "line", RAW_ARRIVAL)
         winners = with_day(keep_last(batch, [HOME, TS], RAW_ARRIVAL))
         merged = self.clean.merged_days(spark, winners, [HOME, TS], RAW_ARRIVAL)
-        merged.write.mode("overwrite").partitionBy("day").parquet(f"{stage}-merged")
+        by_day(merged).write.mode("overwrite").partitionBy("day").parquet(f"{stage}-merged")
         self.clean.replace_days(spark.read.parquet(f"{stage}-merged"))
 
     def run_zone(self, spark: SparkSession, zone: str, checkpoint: str):

@@ -27,6 +27,15 @@ def with_day(df: DataFrame) -> DataFrame:
     return df.withColumn(DAY, F.to_date(F.col(TS)))
 
 
+def by_day(rows: DataFrame) -> DataFrame:
+    """Group rows by day before a partitioned write, so each day gets few files.
+
+    The rebalance hint lets adaptive execution split a day that is too large
+    for one task.
+    """
+    return rows.hint("rebalance", DAY)
+
+
 class DayTable:
     def __init__(self, path: str):
         self.path = path.rstrip("/")
@@ -56,7 +65,7 @@ class DayTable:
     def replace_days(self, rows: DataFrame) -> None:
         """Overwrite exactly the days present in ``rows``."""
         (
-            rows.write.mode("overwrite")
+            by_day(rows).write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(DAY)
             .parquet(self.path)

@@ -35,7 +35,7 @@ from thermolake.operators.validation import tag_messages
 from thermolake.schema import HOME, MEASURES, TS
 from thermolake.sources import snapshots
 from thermolake.sources.files import exists, write_text
-from thermolake.sources.partitioned import DAY, DayTable, with_day
+from thermolake.sources.partitioned import DAY, DayTable, by_day, with_day
 
 KEY = [HOME, TS]
 # measures of the monthly view and their rounding, in output order
@@ -116,7 +116,7 @@ class TopicCleaner:
         rows = _valid_readings(batch, self.value, self.arrival).select("*", F.coalesce(alert, F.lit(False)).alias("alert"))
         winners = with_day(keep_last(rows, KEY, self.arrival))
         merged = self.clean.merged_days(spark, winners, KEY, self.arrival)
-        merged.write.mode("overwrite").partitionBy(DAY).parquet(f"{stage}/merged")
+        by_day(merged).write.mode("overwrite").partitionBy(DAY).parquet(f"{stage}/merged")
         if "monthly_summary" in self.views:
             keys = winners.select(*KEY)
             days = winners.select(DAY).distinct()
