@@ -60,3 +60,35 @@ def test_approx_percent_rank_close_and_monotone(spark, odd):
     assert all(abs(r.pct_approx - exact[(r.home, r.timestamp)]) <= 0.005 for r in approx)
     ordered = sorted((r.d, r.pct_approx) for r in approx if r.d is not None)
     assert all(a[1] <= b[1] for a, b in zip(ordered, ordered[1:]))
+
+
+def test_approx_band_contrast_has_admissible_cutoffs(spark, odd):
+    from decimal import ROUND_HALF_UP, Decimal
+
+    readings = read_table(spark, odd, "sensor_data")
+    rows = [
+        (
+            None if r.temperature_bureau is None or r.temperature_salon is None else r.temperature_bureau - r.temperature_salon,
+            None if r.humidity_bureau is None or r.humidity_salon is None else r.humidity_bureau - r.humidity_salon,
+        )
+        for r in readings.collect()
+    ]
+    n = len(rows)
+    values = sorted({d for d, _ in rows if d is not None})
+
+    def mean(hs):
+        hs = [h for h in hs if h is not None]
+        return None if not hs else float((sum(hs) / len(hs)).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP))
+
+    lows, highs = [], []
+    for c in values:
+        le = sum(1 for d, _ in rows if d is not None and d <= c) / n
+        lt = sum(1 for d, _ in rows if d is not None and d < c) / n
+        if abs(le - 0.2) <= 0.01:
+            lows.append(mean([h for d, h in rows if d is not None and d <= c]))
+        if abs(lt - 0.9) <= 0.01:
+            highs.append(mean([h for d, h in rows if d is None or d >= c]))
+    got = approximate.rank_band_contrast(readings).collect()[0]
+    assert lows and highs
+    assert any(abs(got.low_band_mean - v) <= 0.005 for v in lows)
+    assert any(abs(got.high_band_mean - v) <= 0.005 for v in highs)
