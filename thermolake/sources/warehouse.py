@@ -57,3 +57,22 @@ def merge_readings(table: DataFrame, batch: DataFrame, key: list[str] | None = N
     check_key(batch, key)
     kept = table.join(batch.select(*key), key, "left_anti")
     return kept.unionByName(batch.select(*table.columns))
+
+
+def load_clean_zone_jdbc(
+    spark: SparkSession, clean_path: str, staging_path: str, url: str, table: str, properties: dict[str, str]
+) -> None:
+    """Replace a database table's rows with the clean zone over JDBC, after the same parse and key checks.
+
+    The rows are parsed and key-checked from a staging copy first; the table
+    is then truncated and reloaded in batches (``truncate`` keeps its schema
+    and primary key).
+    """
+    parsed = read_clean_csv(spark, clean_path)
+    parsed.write.mode("overwrite").parquet(staging_path)
+    staged = spark.read.parquet(staging_path)
+    check_key(staged)
+    (
+        staged.write.format("jdbc").mode("overwrite").option("url", url).option("dbtable", table)
+        .option("truncate", "true").option("batchsize", "10000").options(**properties).save()
+    )
