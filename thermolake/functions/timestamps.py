@@ -28,11 +28,6 @@ def parse_reading_time(text: Column) -> Column:
     return F.when(s.rlike(TIMESTAMP_PATTERN), wall.try_cast("timestamp_ntz"))
 
 
-def wall_text(ts: Column) -> Column:
-    """yyyy-MM-dd HH:mm:ss, with a fraction only when it is not zero."""
-    return ts.cast("string")
-
-
 def seconds_between(start: Column, end: Column) -> Column:
     """Whole seconds from ``start`` to ``end``, rounded down (also when negative)."""
     micros = F.timestamp_diff("MICROSECOND", start, end)

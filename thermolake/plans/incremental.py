@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from thermolake.operators.cleaning import RAW_ARRIVAL, txt_files
 from thermolake.operators.dedup import keep_last
 from thermolake.schema import HOME, MEASURES, READING_DDL, TS
-from thermolake.sources.files import exists
+from thermolake.sources.files import delete_own, exists
 from thermolake.sources.partitioned import DayTable, by_day, with_day
 from thermolake.streaming.upsert import _valid_readings
 
@@ -46,9 +46,13 @@ class IncrementalCleaner:
         new_files = spark.read.parquet(staged)
         count = new_files.count()
         if count == 0:
+            delete_own(spark, staged)
             return 0
         self.merge_lines(finished.join(new_files, "file_name", "left_semi"), staged)
         new_files.write.mode("append").parquet(self.ledger)
+        # the staged file list and merged days were made by this run
+        delete_own(spark, staged)
+        delete_own(spark, f"{staged}-merged")
         return count
 
     def merge_lines(self, lines: DataFrame, stage: str) -> None:
@@ -69,7 +73,9 @@ class IncrementalCleaner:
         from thermolake.sources.raw_zone import stream_text_zone
 
         def merge(batch: DataFrame, batch_id: int) -> None:
-            self.merge_lines(batch, f"{self.root}/_runs/zone-batch-{batch_id:012d}")
+            stage = f"{self.root}/_runs/zone-batch-{batch_id:012d}-{uuid.uuid4().hex[:8]}"
+            self.merge_lines(batch, stage)
+            delete_own(spark, f"{stage}-merged")
 
         query = (
             stream_text_zone(spark, zone).writeStream.foreachBatch(merge)

@@ -102,7 +102,3 @@ def write_report(lines: DataFrame, path: str) -> None:
         lines.coalesce(1).sortWithinPartitions("section", "line_no").select("line")
         .write.mode("overwrite").text(path)
     )
-
-
-def read_report(spark: SparkSession, path: str) -> list[str]:
-    return [r.value for r in spark.read.text(path).collect()]

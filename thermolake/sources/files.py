@@ -34,14 +34,6 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         out.close()
 
 
-def read_text(spark: SparkSession, path: str) -> str | None:
-    fs, p = _fs(spark, path)
-    if not fs.exists(p):
-        return None
-    rows = spark.read.text(path, wholetext=True).collect()
-    return rows[0][0] if rows else ""
-
-
 def delete_own(spark: SparkSession, path: str) -> None:
     """Remove a folder this job created in the same run (staging output)."""
     fs, p = _fs(spark, path)

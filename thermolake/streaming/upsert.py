@@ -34,7 +34,7 @@ from thermolake.operators.dedup import keep_last
 from thermolake.operators.validation import tag_messages
 from thermolake.schema import HOME, MEASURES, TS
 from thermolake.sources import snapshots
-from thermolake.sources.files import exists, write_text
+from thermolake.sources.files import delete_own, exists, write_text
 from thermolake.sources.partitioned import DAY, DayTable, by_day, with_day
 
 KEY = [HOME, TS]
@@ -53,12 +53,6 @@ def _valid_readings(batch: DataFrame, value: str, arrival: Sequence[str]) -> Dat
     return tagged.select(*arrival, F.col(HOME), F.col("ts").alias(TS), *MEASURES)
 
 
-def merge_latest(old: DataFrame | None, batch: DataFrame, arrival: Sequence[str]) -> DataFrame:
-    """Union of stored and new rows, keeping the latest arrival of each key."""
-    rows = batch if old is None else old.unionByName(batch)
-    return keep_last(rows, KEY, arrival)
-
-
 def _contributions(rows: DataFrame, sign: int) -> DataFrame:
     cols = [F.col(HOME), F.month(TS).alias("month"), F.lit(sign).cast("bigint").alias("rows")]
     for name, measure, _ in SUMMARY:
@@ -135,6 +129,7 @@ class TopicCleaner:
             self._stage(batch, stage)
         merged = spark.read.parquet(f"{stage}/merged")
         if merged.isEmpty():
+            delete_own(spark, stage)
             return
         self.clean.replace_days(merged)
         if "hourly_peaks" in self.views:
@@ -148,6 +143,9 @@ class TopicCleaner:
             old = snapshots.read_before(spark, self.monthly_root, batch_id)
             state = change if old is None else _sum_state(old.unionByName(change))
             snapshots.write_version(state, self.monthly_root, batch_id)
+        # Everything of this batch is applied: a replay from here finds the days
+        # already merged and the summary version written, so the stage can go.
+        delete_own(spark, stage)
 
     def run(self, stream: DataFrame, checkpoint: str, drain: bool = True, trigger_seconds: int = 60):
         writer = stream.writeStream.foreachBatch(self.process).option("checkpointLocation", checkpoint)
