@@ -47,17 +47,6 @@ def with_body(df: DataFrame, value: str = "value", name: str = "__body") -> Data
     return df.select("*", F.inline(F.array(F.struct(decode(F.col(value)).alias(name)))))
 
 
-def field_text(v: Column) -> Column:
-    """Text of a field: a string's content, a number's digits, other JSON as JSON text."""
-    kind = F.schema_of_variant(v)
-    return (
-        F.when(kind == F.lit("VOID"), F.lit(None).cast("string"))
-        .when(kind == F.lit("STRING"), v.cast("string"))
-        .when(kind.startswith("ARRAY") | kind.startswith("OBJECT"), F.to_json(v))
-        .otherwise(v.cast("string"))
-    )
-
-
 def object_keys(value: Column) -> Column:
     """Distinct top-level field names of a message text that is one strict object."""
     return F.array_distinct(F.json_object_keys(strip(value)))

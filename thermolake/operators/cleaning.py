@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from thermolake.functions.messages import field_text, with_body
+from thermolake.functions import sql_text as sql
+from thermolake.functions.messages import with_body
 from thermolake.operators.dedup import keep_last
 from thermolake.operators.partitioning import spread
 from thermolake.operators.validation import tag_messages, tag_source_rows
@@ -63,10 +64,26 @@ def coerce_measures(lines: DataFrame, dtype: str = DEC_TEXT) -> DataFrame:
 
 
 def parse_messages(messages: DataFrame) -> DataFrame:
-    """Known fields of every message that is one strict JSON object, as text."""
-    parsed = with_body(spread(messages).select("partition", "offset", "value")).filter(F.col("__body").isNotNull())
+    """Known fields of every message that is one strict JSON object, as text.
+
+    A string gives its content, a number its digits, and a boolean, array or
+    object its JSON text; an absent field or JSON null gives null.
+    """
     order = [HOME, TS] + MEASURES
-    return parsed.select(
-        "partition", "offset", *[field_text(F.col("__body").getField(f)).alias(f) for f in order]
+    parsed = with_body(spread(messages).select("partition", "offset", "value")).filter(F.col("__body").isNotNull())
+    kinds = parsed.selectExpr(
+        "partition",
+        "offset",
+        *[f"__body.{sql.name(f)} AS __v_{f}" for f in order],
+        *[f"schema_of_variant(__body.{sql.name(f)}) AS __k_{f}" for f in order],
+    )
+    return kinds.selectExpr(
+        "partition",
+        "offset",
+        *[
+            f"CASE WHEN __k_{f} = 'VOID' THEN NULL "
+            f"WHEN startswith(__k_{f}, 'ARRAY') OR startswith(__k_{f}, 'OBJECT') THEN to_json(__v_{f}) "
+            f"ELSE CAST(__v_{f} AS STRING) END AS {sql.name(f)}"
+            for f in order
+        ],
     )
-
