@@ -8,6 +8,7 @@ followed by exact counts for the few candidates it returns.
 
 from __future__ import annotations
 
+from decimal import Decimal
 from fractions import Fraction
 
 from pyspark.sql import DataFrame
@@ -73,30 +74,29 @@ def _d(readings: DataFrame) -> DataFrame:
     )
 
 
+# Above every difference of two decimal(28,15) values: stands for a null
+# difference, which ranks after all others.
+NULL_LAST = Decimal("99999999999999.999999999999999")
+
+
 def rank_band_contrast(
     readings: DataFrame, low: float = 0.2, high: float = 0.9, accuracy: int = ACCURACY
 ) -> DataFrame:
     """The band contrast with cut-offs at approximate quantiles of the ranking difference.
 
-    Null differences count as larger than every value, so the quantile
-    fractions are rescaled to the non-null rows.
+    Null differences count as larger than every value, so they are replaced by
+    a value above all differences before the quantiles are taken; the cut-offs
+    and the band means then take one pass each.
     """
     rows = _d(readings)
-    counts = rows.agg(F.count(F.lit(1)).alias("n"), F.count("d").alias("m")).collect()[0]
-    n, m = counts["n"], counts["m"]
-    if n == 0:
+    ranked = F.coalesce(F.col("d"), F.lit(NULL_LAST).cast("decimal(29,15)"))
+    found = rows.agg(F.percentile_approx(ranked, [low, high], accuracy)).collect()[0][0]
+    if not found:
         return readings.sparkSession.createDataFrame([(None, None)], "low_band_mean double, high_band_mean double")
-    q_low, q_high = (low * n / m if m else 1.0), (high * n / m if m else 1.0)
-    cuts = {}
-    wanted = [q for q in (q_low, q_high) if 0 <= q <= 1]
-    if m and wanted:
-        found = rows.agg(F.percentile_approx("d", wanted, accuracy)).collect()[0][0]
-        cuts = dict(zip(wanted, found))
-    c_low = cuts.get(q_low)
-    c_high = cuts.get(q_high)
+    c_low, c_high = found
     d = F.col("d")
-    in_low = (d <= F.lit(c_low)) if c_low is not None else F.lit(q_low > 1)
-    in_high = ((d >= F.lit(c_high)) | d.isNull()) if c_high is not None else d.isNull()
+    in_low = d <= F.lit(c_low)
+    in_high = (d >= F.lit(c_high)) | d.isNull()
 
     def band(cond):
         return F.round(F.avg(F.when(cond, F.col("h"))), 2).cast("double")
@@ -115,11 +115,13 @@ def global_percent_rank(readings: DataFrame, points: int = 400, accuracy: int =
     from thermolake.operators.ranking import _bucket_expr
 
     rows = _d(readings)
-    counts = rows.agg(F.count(F.lit(1)).alias("n"), F.count("d").alias("m")).collect()[0]
-    n, m = counts["n"], counts["m"]
     qs = [i / points for i in range(1, points + 1)]
-    cuts = rows.agg(F.percentile_approx("d", qs, accuracy)).collect()[0][0] if m else []
-    cuts = sorted(cuts or [])
+    # counts and cut points in one pass
+    stats = rows.agg(
+        F.count(F.lit(1)).alias("n"), F.count("d").alias("m"), F.percentile_approx("d", qs, accuracy).alias("cuts")
+    ).collect()[0]
+    n, m = stats["n"], stats["m"]
+    cuts = sorted(stats["cuts"] or [])
     distinct = sorted(set(cuts))
     # number of cut points strictly below each distinct cut value
     below = {v: sum(1 for c in cuts if c < v) for v in distinct}
