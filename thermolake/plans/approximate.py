@@ -11,7 +11,7 @@ from __future__ import annotations
 from decimal import Decimal
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from thermolake.operators.validation import tag_messages
@@ -51,19 +51,25 @@ def heavy_keys(messages: DataFrame, share: float = 0.01, support: float = 0.005)
     """Keys carrying at least ``share`` of all keyed messages, with their counts.
 
     The frequent-items sketch returns every key above ``support`` (and some
-    below it) in bounded memory; the candidates, at most about 1/support keys,
-    are then counted exactly with a broadcast semi-join.
+    below it) in bounded memory. A second pass counts each message under its
+    key if the key is a candidate (at most about 1/support of them) and under
+    null otherwise, which gives the exact candidate counts and the total at once.
     """
+    spark = messages.sparkSession
     keyed = messages.filter(F.col("key").isNotNull()).select("key")
-    total = keyed.count()
-    if total == 0:
-        return messages.sparkSession.createDataFrame([], "key string, estimate bigint")
-    items = keyed.stat.freqItems(["key"], support).collect()[0][0] or []
-    candidates = messages.sparkSession.createDataFrame([(k,) for k in items], "key string")
-    counted = keyed.join(F.broadcast(candidates), "key", "left_semi").groupBy("key").agg(
-        F.count(F.lit(1)).alias("estimate")
+    found = keyed.stat.freqItems(["key"], support).collect()
+    items = (found[0][0] if found else None) or []
+    if not items:
+        return spark.createDataFrame([], "key string, estimate bigint")
+    bucket = F.when(F.col("key").isin(*items), F.col("key"))
+    counted = keyed.groupBy(bucket.alias("key")).agg(F.count(F.lit(1)).alias("estimate"))
+    total = F.sum("estimate").over(Window.partitionBy())
+    # at most len(items) + 1 rows: the window over them is bounded
+    return (
+        counted.withColumn("__total", total)
+        .filter(F.col("key").isNotNull() & (F.col("estimate") >= F.lit(share) * F.col("__total")))
+        .select("key", F.col("estimate").cast("bigint").alias("estimate"))
     )
-    return counted.filter(F.col("estimate") >= F.lit(share * total))
 
 
 def _d(readings: DataFrame) -> DataFrame:
