@@ -8,7 +8,6 @@ work is in the DataFrame functions they call.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-
 from pyspark.sql import functions as F
 
 from thermolake.operators import cleaning, ranking
