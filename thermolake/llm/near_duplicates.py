@@ -7,22 +7,23 @@ differences can't put two into each of 16 blocks. So every signature is
 listed under each block with each value left out, and all pairs within that
 distance meet under some key. Pairs that meet are confirmed on the full sets.
 
-A key may be shared by very many similar documents. Instead of all pairs, each
-document is first compared with the first document of a key. Only pairs that
-are still in different components after that are then compared as well.
+Documents that meet under some key, directly or through others, are a family.
+Families are compared in blocks of limited size, each pair of blocks in a task
+of its own. A task passes on only those links that connect documents it had
+not connected yet, so a group of very many similar documents yields one link
+per document, not one per pair.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
-from pyspark.sql.types import BinaryType, IntegerType, LongType, StructType
+from pyspark.sql.types import BinaryType, LongType, StructType
 from xxhash import xxh3_128_digest
 
 from thermolake.llm.components import components
@@ -35,6 +36,8 @@ WIDTH = VALUES // BLOCKS
 MOST_DIFFERENT = 30
 _FACTORS = np.random.default_rng(5).integers(1, 2**63, VALUES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _BLOCK_SHINGLES = 65_536
+#: Documents compared in one task, about.
+BLOCK_ROWS = 1500
 _DESCRIPTION = StructType().add("n_shingles", LongType()).add("content", BinaryType()).add("signature", BinaryType())
 
 
@@ -80,46 +83,40 @@ def _describe(texts: pd.Series) -> pd.DataFrame:
     return pd.DataFrame(rows, columns=["n_shingles", "content", "signature"])
 
 
-@pandas_udf(IntegerType())
-def _difference(a: pd.Series, b: pd.Series) -> pd.Series:
-    left, right = (np.frombuffer(b"".join(s), np.uint16).reshape(-1, VALUES) for s in (a, b))
-    return pd.Series((left != right).sum(axis=1).astype(np.int32))
-
-
 def _keys(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         keys = block_keys(np.frombuffer(b"".join(batch["signature"]), np.uint16))
         yield pd.DataFrame({"key": keys.ravel(), "id": np.repeat(batch["id"].to_numpy(), keys.shape[1])})
 
 
-def _close_pairs(pairs: DataFrame, classes: DataFrame) -> DataFrame:
-    """Distinct pairs (a < b) whose signatures are close enough, with their difference."""
-    of = classes.select("id", "signature")
-    return (
-        pairs.distinct()
-        .join(of.withColumnsRenamed({"id": "a", "signature": "in_a"}), "a")
-        .join(of.withColumnsRenamed({"id": "b", "signature": "in_b"}), "b")
-        .select("a", "b", _difference("in_a", "in_b").alias("difference"))
-        .filter(F.col("difference") <= MOST_DIFFERENT)
-    )
-
+def new_links(ids: np.ndarray, signatures: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
+    """Links between similar sets that join two groups not joined before; one for all but the first of each component."""
+    links, root = [], np.arange(len(ids))
+    for i in range(len(ids)):
+        others = i + 1 + np.flatnonzero(root[i + 1 :] != root[i])
+        others = others[(signatures[others] != signatures[i]).sum(axis=1) <= MOST_DIFFERENT]
+        for j in others:
+            if root[j] != root[i] and similar(sets[i], sets[j], percent):
+                links.append((ids[i], ids[j]))
+                root[root == root[j]] = root[i]
+    return links
 
-def _confirmed(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose full shingle sets are similar."""
-    ids = save(pairs.select("a").union(pairs.select("b")).distinct().withColumnRenamed("a", "id"), "pair-ids")
-    needed = texts.join(sized(ids), "id", "left_semi")
 
-    @pandas_udf("boolean")
-    def check(a: pd.Series, b: pd.Series) -> pd.Series:
-        known = lru_cache(maxsize=64)(shingles)
-        return pd.Series([similar(known(x), known(y), percent) for x, y in zip(a, b)], dtype=bool)
+def _blocks(families: DataFrame) -> DataFrame:
+    """Tasks in which each document is compared: ``id`` with ``task`` and ``part``, once for every task.
 
-    return (
-        pairs.select("a", "b")
-        .join(needed.withColumnsRenamed({"id": "a", "text": "in_a"}), "a")
-        .join(needed.withColumnsRenamed({"id": "b", "text": "in_b"}), "b")
-        .filter(check("in_a", "in_b"))
-        .select("a", "b")
+    Small families share tasks. A large one is dealt to blocks, and every two
+    of its blocks meet in one task.
+    """
+    sizes = save(families.groupBy("component").count(), "family-sizes")
+    shared = 1 + (sizes.agg(F.sum("count")).first()[0] or 0) // BLOCK_ROWS
+    dealt = families.join(sized(sizes), "component").withColumn("blocks", F.ceil(F.col("count") * 2 / BLOCK_ROWS).cast("int"))
+    mine = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
+    pairs = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda x: F.least(x, mine) * F.col("blocks") + F.greatest(x, mine))
+    small = F.col("blocks") == 1
+    return dealt.select(
+        "id", F.when(small, -1 - F.pmod(F.xxhash64("component"), F.lit(shared))).otherwise(F.col("component")).alias("task"),
+        F.explode(F.when(small, F.array(F.lit(0))).otherwise(pairs)).alias("part"),
     )
 
 
@@ -148,29 +145,25 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", pe
     )
     met = save(keys.join(sized(shared), "key"), "met")
 
-    texts = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
-    candidates = _close_pairs(met.filter("first < id").select(F.col("first").alias("a"), F.col("id").alias("b")), classes)
-    nearest = candidates.groupBy("b").agg(F.min_by("a", F.struct("difference", "a")).alias("a"))
-    links = save(_confirmed(save(nearest.select("a", "b"), "nearest"), texts, percent), "first-links")
+    families = save(components(met.select(F.col("first").alias("a"), F.col("id").alias("b"))), "families")
 
-    grouped = components(links)
-    placed = save(
-        met.select("key", "id").join(grouped, "id", "left").select("key", "id", F.coalesce("component", "id").alias("component")),
-        "placed",
-    )
-    counts = placed.groupBy("key", "component").count()
-    split = counts.groupBy("key").agg(F.max_by("component", F.struct("count", "component")).alias("largest"), F.count("*").alias("n"))
-    open_keys = save(split.filter("n > 1").select("key", "largest"), "open-keys")
-    rows = placed.join(sized(open_keys), "key")
-    others = rows.filter("component != largest").select("key", F.col("id").alias("x"), F.col("component").alias("of_x"))
-    crossing = (
-        others.join(rows.select("key", "id", "component"), "key").filter("of_x != component")
-        .select(F.least("x", "id").alias("a"), F.greatest("x", "id").alias("b"))
-    )
-    more = _confirmed(save(_close_pairs(crossing, classes), "crossing"), texts, percent)
+    @pandas_udf("binary")
+    def whole_set(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda text: shingles(text).tobytes())
+
+    texts = docs.select(F.col(key).alias("id"), F.col(text).alias("text")).join(sized(families), "id", "left_semi")
+    sets = texts.select("id", whole_set("text").alias("set")).join(classes.select("id", "signature"), "id")
+
+    def compare(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values(["id", "set"])
+        signatures = np.frombuffer(b"".join(rows["signature"]), np.uint16).reshape(-1, VALUES)
+        found = [np.frombuffer(s, np.uint64) for s in rows["set"]]
+        return pd.DataFrame(new_links(rows["id"].to_numpy(), signatures, found, percent), columns=["a", "b"])
+
+    links = save(_blocks(families).join(sets, "id").groupBy("task", "part").applyInPandas(compare, "a long, b long"), "similar")
 
     same = described.join(classes.select("content", F.col("id").alias("class")), "content").select(F.col("class").alias("a"), F.col("id").alias("b"))
-    joined = components(links.union(more).union(same))
+    joined = components(links.union(same))
     return (
         described.select("id", "n_shingles")
         .join(joined, "id", "left")
