@@ -22,26 +22,38 @@ from tokenizers import Tokenizer
 
 from thermolake.llm.words import words
 
-#: Words that a task's counter or cache holds before it is thinned or emptied.
-MOST_CACHED = 400_000
+#: Words that a task's counter or cache holds before it is thinned.
+MOST_CACHED = 600_000
+PUNCTUATION = b"!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
 
 
 class WordTokens(dict):
-    """Token ids of words as little-endian unsigned 32-bit integers, encoded when first asked for."""
+    """Token ids of words as little-endian unsigned 32-bit integers, encoded when first asked for.
+
+    When the cache is full, the words used since it was last full are kept aside, and older ones go.
+    """
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.older: dict[bytes, bytes] = {}
+        #: Whether punctuation after a word is a token of its own, so that both can be looked up.
+        self.splits = all(self.encode("word" + mark) == self.encode("word") + self.encode(mark) for mark in (".", ",)", "!!", "*&$"))
 
     def encode(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
     def __missing__(self, word: bytes) -> bytes:
+        ids = self.older.get(word)
+        if ids is None:
+            stem = word.rstrip(PUNCTUATION) if self.splits else word
+            ids = self[stem] + self[word[len(stem) :]] if stem and stem != word else self.encode(word.decode())
         if len(self) >= MOST_CACHED:
+            self.older = dict(self)
             self.clear()
-        ids = self[word] = self.encode(word.decode())
+        self[word] = ids
         return ids
 
     def plain(self, text: str) -> bool:
