@@ -175,3 +175,19 @@ def test_landing_check_fails_without_finished_lines(spark):
         landing_check(only_unfinished)
     ok = spark.createDataFrame([(0, "a.txt", 1, ""), (0, "a.txt", 2, "x"), (1, "b.txt", 1, "y")], schema)
     assert sorted(tuple(r) for r in landing_check(ok).collect()) == [(0, 1, 2), (1, 1, 1)]
+
+
+def test_clean_csv_keeps_home_names(spark, scratch):
+    homes = [" a", "a", "a ", " ", "a,b", 'a"b', "a\nb", "a\\nb", "a\\", "a\r"]
+    measures = [f"cast({i}.5 as decimal(28,15)) {m}" for i, m in enumerate(MEASURES)]
+    rows = spark.createDataFrame([(h,) for h in homes], "home string").selectExpr("home", "timestamp_ntz'2024-01-01 00:00:00' timestamp", *measures)
+    clean_zone.write_clean_csv(rows, f"{scratch}/clean")
+    assert sorted(r.home for r in clean_zone.read_clean_csv(spark, f"{scratch}/clean").collect()) == sorted(homes)
+
+
+def test_export_files_keep_their_order_and_columns(spark, scratch):
+    spark.range(0, 4000).selectExpr("id", "'x' extra").repartitionByRange(4, "id").sortWithinPartitions("id").write.option("header", True).csv(f"{scratch}/export")
+    rows = clean_zone.read_csv_export(spark, f"{scratch}/export").orderBy("row_order").collect()
+    assert [int(r.id) for r in rows] == list(range(4000))
+    topic.publish(clean_zone.read_csv_export(spark, f"{scratch}/export"), f"{scratch}/topic", order="row_order")
+    assert set(json.loads(spark.read.parquet(f"{scratch}/topic").first().value)) == {"id", "extra"}

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import pytest
 from conftest import rows
 from pyspark.sql import functions as F
 
 from thermolake.operators import cleaning
 from thermolake.plans import diagnostics, reports
+from thermolake.plans.incremental import IncrementalCleaner
 from thermolake.sources import snapshots, topic
+from thermolake.sources.files import delete_own, list_dirs
+from thermolake.sources.partitioned import DayTable
 from thermolake.sources.tables import read_table
 from thermolake.streaming import landing
 from thermolake.streaming.upsert import TopicCleaner, run_late_alerts, run_outcome_counts
@@ -70,3 +74,34 @@ def test_outcome_counts_and_late_alerts(spark, small, scratch):
     assert all(stages[k] == v for k, v in counts.items())
     assert sum(counts.values()) == stages["messages"]
     assert rows(spark.read.parquet(f"{scratch}/late")) == rows(diagnostics.late_arrivals(messages))
+
+
+def test_a_stop_between_removing_and_replacing_a_day_loses_nothing(spark, small, scratch, monkeypatch):
+    lines = spark.read.parquet(f"{small}/raw_lines.parquet").limit(300).cache()
+    names = sorted(r.file_name for r in lines.select("file_name").distinct().collect())
+    whole, stopped = IncrementalCleaner(f"{scratch}/whole"), IncrementalCleaner(f"{scratch}/stopped")
+    whole.run(lines)
+    stopped.run(lines.filter(F.col("file_name") <= names[len(names) // 2]))
+
+    def stop(self, merged):
+        stored = list_dirs(spark, self.path)
+        day = next(d for r in merged.select("day").distinct().collect() if (d := f"day={r.day}") in stored)
+        delete_own(spark, f"{self.path}/{day}")
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as m:
+        m.setattr(DayTable, "replace_days", stop)
+        with pytest.raises(RuntimeError):
+            stopped.run(lines)
+    stopped.run(lines)
+    assert rows(stopped.table(spark)) == rows(whole.table(spark))
+    assert stopped.run(lines) == 0
+
+
+def test_a_batch_without_valid_messages_changes_nothing(spark, scratch):
+    """Made-up messages that no rule lets through."""
+    cleaner = TopicCleaner(f"{scratch}/empty", views=["monthly_summary", "hourly_peaks"])
+    batch = spark.createDataFrame([(0, 1, "not json"), (0, 2, None)], "partition int, offset bigint, value string")
+    cleaner.process(batch, 0)
+    cleaner.process(batch, 0)
+    assert cleaner.clean_table(spark).count() == 0

@@ -151,3 +151,10 @@ def test_no_python_udf_in_plan(spark, small):
     text = plan._jdf.queryExecution().executedPlan().toString()
     assert "PythonUDF" not in text and "ArrowEvalPython" not in text and "BatchEvalPython" not in text
     assert text.count("from_json") == 1
+
+
+def test_tiny_exponents_round_to_zero_at_once(spark):
+    from thermolake.functions import sql_text
+
+    row = spark.sql(f"SELECT {sql_text.numeric_text('x', 'decimal(28,15)')} AS y FROM VALUES ('1e-1000000000') t(x)").first()
+    assert row.y == 0

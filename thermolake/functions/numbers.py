@@ -21,4 +21,6 @@ def numeric_text(col: Column, dtype: str = DEC_TEXT) -> Column:
     ``dtype`` and returns null on overflow.
     """
     s = strip(col)
-    return F.when(s.rlike(NUMBER_PATTERN), s.try_cast(dtype))
+    # A decimal of a number with a huge negative exponent takes minutes to build, and rounds to 0.
+    tiny = F.abs(s.try_cast("double")) < 1e-16
+    return F.when(s.rlike(NUMBER_PATTERN), F.when(tiny, F.lit(0).cast(dtype)).otherwise(s.try_cast(dtype)))

@@ -67,7 +67,9 @@ def reading_time(x: str) -> str:
 
 def numeric_text(x: str, dtype: str) -> str:
     s = strip(x)
-    return f"CASE WHEN {s} RLIKE {NUM_PATTERN} THEN try_cast({s} AS {dtype}) END"
+    # A decimal of a number with a huge negative exponent takes minutes to build, and rounds to 0.
+    tiny = f"abs(try_cast({s} AS double)) < 1e-16"
+    return f"CASE WHEN {s} RLIKE {NUM_PATTERN} THEN CASE WHEN {tiny} THEN CAST(0 AS {dtype}) ELSE try_cast({s} AS {dtype}) END END"
 
 
 def missing(kind: str, text: str) -> str:

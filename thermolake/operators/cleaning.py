@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from thermolake.functions import sql_text as sql
 from thermolake.functions.messages import with_body
 from thermolake.operators.dedup import keep_last
-from thermolake.operators.partitioning import spread
 from thermolake.operators.validation import tag_messages, tag_source_rows
 from thermolake.schema import DEC_TEXT, HOME, MEASURES, TS
 
@@ -70,7 +69,7 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     object its JSON text; an absent field or JSON null gives null.
     """
     order = [HOME, TS] + MEASURES
-    parsed = with_body(spread(messages).select("partition", "offset", "value")).filter(F.col("__body").isNotNull())
+    parsed = with_body(messages.select("partition", "offset", "value")).filter(F.col("__body").isNotNull())
     kinds = parsed.selectExpr(
         "partition",
         "offset",

@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 from thermolake.functions import sql_text as sql
 from thermolake.functions.numbers import numeric_text
 from thermolake.functions.timestamps import parse_reading_time
-from thermolake.operators.partitioning import spread
 from thermolake.schema import DEC_TEXT, HOME, MEASURES, TS
 
 
@@ -43,7 +42,7 @@ def tag_messages(df: DataFrame, value: str = "value", dtype: str = DEC_TEXT) ->
     keep = [sql.name(c) for c in df.columns]
     fields = [HOME, TS] + MEASURES
     v = sql.name(value)
-    parsed = spread(df).selectExpr(*keep, f"{sql.decode(v)} AS __b", f"{sql.is_blank(v)} AS __blank")
+    parsed = df.selectExpr(*keep, f"{sql.decode(v)} AS __b", f"{sql.is_blank(v)} AS __blank")
     typed = parsed.selectExpr(
         *keep,
         "__blank",

@@ -9,7 +9,6 @@ from thermolake.functions.messages import object_keys, with_body
 from thermolake.functions.text import is_blank
 from thermolake.functions.timestamps import parse_reading_time, seconds_between
 from thermolake.operators.cleaning import tag_raw_lines, txt_files
-from thermolake.operators.partitioning import spread
 from thermolake.operators.validation import tag_messages
 from thermolake.schema import HOME, MEASURES, MESSAGE_FIELDS, REASONS, TS
 
@@ -144,7 +143,7 @@ def conflicting_readings(messages: DataFrame) -> DataFrame:
 
 def extra_field_census(messages: DataFrame) -> DataFrame:
     """How many decodable messages carry each top-level field name."""
-    decodable = with_body(spread(messages).select("value")).filter(F.col("__body").isNotNull())
+    decodable = with_body(messages.select("value")).filter(F.col("__body").isNotNull())
     names = decodable.select(F.explode(object_keys(F.col("value"))).alias("field"))
     return names.groupBy("field").agg(F.count(F.lit(1)).alias("messages")).withColumn(
         "expected", F.col("field").isin(*MESSAGE_FIELDS)
@@ -153,7 +152,7 @@ def extra_field_census(messages: DataFrame) -> DataFrame:
 
 def key_body_mismatch(messages: DataFrame) -> DataFrame:
     """Decodable messages whose topic key is missing or differs from the body's home."""
-    staged = with_body(spread(messages).select("partition", "offset", "key", "value"), name="__b").filter(
+    staged = with_body(messages.select("partition", "offset", "key", "value"), name="__b").filter(
         F.col("__b").isNotNull()
     )
     home_v = F.col("__b").getField(HOME)

@@ -42,9 +42,12 @@ def run_chain(
 ) -> ChainResult:
     """Run every stage over the export at ``csv_path``, keeping all state under ``work``."""
     rows = read_csv_export(spark, csv_path)
-    sent = publish(rows, f"{work}/topic", order="row_in_file", partitions=partitions)
+    sent = publish(rows, f"{work}/topic", order="row_order", partitions=partitions)
     land(subscribe(spark, f"{work}/topic"), f"{work}/raw", f"{work}/checkpoints/landing")
     landed = read_landed(spark, f"{work}/raw")
+    arrived = landed.count()
+    if arrived != sent:
+        raise RuntimeError(f"{sent} messages were sent, but {arrived} landed")
     counts = landed_counts(landed)
     clean = clean_messages(landed, arrival=["offset"])
     write_clean_csv(clean, f"{work}/clean")

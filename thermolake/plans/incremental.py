@@ -5,22 +5,20 @@ holding each row's arrival columns, and an append-only ledger of processed
 file names. A run picks the visible files missing from the ledger (an
 anti-join on file names), validates their lines, and merges them into the
 days they touch: the later arrival in (partition, file_name, line_no) order
-wins, not the later run. The ledger is appended only after the merge, and a
-merge of the same lines is idempotent, so a stop between the two simply
-redoes that run, and a rerun with no new files changes nothing.
+wins, not the later run. New days are staged before any stored day is
+replaced, and a run first applies the stage that a stopped run has left, so a
+stop at any point loses nothing. A rerun with no new files changes nothing.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
 from thermolake.operators.cleaning import RAW_ARRIVAL, txt_files
 from thermolake.operators.dedup import keep_last
 from thermolake.schema import HOME, MEASURES, READING_DDL, TS
-from thermolake.sources.files import delete_own, exists
-from thermolake.sources.partitioned import DayTable, by_day, with_day
+from thermolake.sources.files import exists
+from thermolake.sources.partitioned import DayTable, with_day
 from thermolake.streaming.upsert import _valid_readings
 
 
@@ -36,33 +34,43 @@ class IncrementalCleaner:
         return spark.read.parquet(self.ledger)
 
     def run(self, lines: DataFrame) -> int:
-        """Process the visible files not yet in the ledger; returns the number of new files."""
+        """Process the visible files not yet in the ledger; returns the number of new files.
+
+        If an earlier run stopped while its days were being replaced, they are
+        replaced again first, from its stage.
+        """
         spark = lines.sparkSession
+        stage = f"{self.root}/_runs/current"
+        if self.clean.staged(spark, stage) is not None:
+            self._apply(spark, stage)
         finished = txt_files(lines)
         new_files = finished.select("file_name").distinct().join(self.processed_files(spark), "file_name", "left_anti")
         # pin the list of new files, so the merge and the ledger see the same files
-        staged = f"{self.root}/_runs/new-files-{uuid.uuid4().hex[:12]}"
-        new_files.write.mode("overwrite").parquet(staged)
-        new_files = spark.read.parquet(staged)
+        new_files.write.mode("overwrite").parquet(f"{stage}/files")
+        new_files = spark.read.schema("file_name string").parquet(f"{stage}/files")
         count = new_files.count()
-        if count == 0:
-            delete_own(spark, staged)
-            return 0
-        self.merge_lines(finished.join(new_files, "file_name", "left_semi"), staged)
-        new_files.write.mode("append").parquet(self.ledger)
-        # the staged file list and merged days were made by this run
-        delete_own(spark, staged)
-        delete_own(spark, f"{staged}-merged")
+        if count:
+            self._stage(finished.join(new_files, "file_name", "left_semi"), stage)
+            self._apply(spark, stage)
         return count
 
-    def merge_lines(self, lines: DataFrame, stage: str) -> None:
-        """Validate a batch of raw lines and merge them into the days they touch."""
+    def _stage(self, lines: DataFrame, stage: str) -> None:
+        """Validate raw lines and stage the new content of the days they touch."""
         spark = lines.sparkSession
-        batch = _valid_readings(lines, "line", RAW_ARRIVAL)
-        winners = with_day(keep_last(batch, [HOME, TS], RAW_ARRIVAL))
+        winners = with_day(keep_last(_valid_readings(lines, "line", RAW_ARRIVAL), [HOME, TS], RAW_ARRIVAL))
         merged = self.clean.merged_days(spark, winners, [HOME, TS], RAW_ARRIVAL)
-        by_day(merged).write.mode("overwrite").partitionBy("day").parquet(f"{stage}-merged")
-        self.clean.replace_days(spark.read.parquet(f"{stage}-merged"))
+        self.clean.stage(merged, stage)
+        self.clean.seal(spark, merged.schema, stage)
+
+    def _apply(self, spark: SparkSession, stage: str) -> None:
+        """Replace the staged days and record their files; doing it again changes nothing."""
+        merged = self.clean.staged(spark, stage)
+        if not merged.isEmpty():
+            self.clean.replace_days(merged)
+        if exists(spark, f"{stage}/files"):
+            files = spark.read.schema("file_name string").parquet(f"{stage}/files")
+            files.join(self.processed_files(spark), "file_name", "left_anti").write.mode("append").parquet(self.ledger)
+        self.clean.drop_stage(spark, stage)
 
     def run_zone(self, spark: SparkSession, zone: str, checkpoint: str):
         """Clean the new finished files of a text raw zone, tracked by a file-stream checkpoint.
@@ -73,9 +81,10 @@ class IncrementalCleaner:
         from thermolake.sources.raw_zone import stream_text_zone
 
         def merge(batch: DataFrame, batch_id: int) -> None:
-            stage = f"{self.root}/_runs/zone-batch-{batch_id:012d}-{uuid.uuid4().hex[:8]}"
-            self.merge_lines(batch, stage)
-            delete_own(spark, f"{stage}-merged")
+            stage = f"{self.root}/_runs/zone-batch-{batch_id:012d}"
+            if self.clean.staged(spark, stage) is None:
+                self._stage(batch, stage)
+            self._apply(spark, stage)
 
         query = (
             stream_text_zone(spark, zone).writeStream.foreachBatch(merge)

@@ -15,10 +15,15 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``."""
-    path = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
+    """The shared folder named by ``spark.checkpoint.dir``.
+
+    If it is unset, a folder on the cluster's default file system is used.
+    """
+    context = spark.sparkContext
+    path = spark.conf.get(CHECKPOINT_CONF, None) or context.getCheckpointDir()
     if not path:
-        raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder every executor can reach")
+        store = context._jvm.org.apache.hadoop.fs.FileSystem.get(context._jsc.hadoopConfiguration()).getUri().toString()
+        path = f"{store.rstrip('/')}/tmp/checkpoints"
     return path.rstrip("/")
 
 

@@ -9,7 +9,9 @@ name and each file is sorted.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from urllib.parse import unquote
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thermolake.schema import HOME, MEASURES, READING_SCHEMA, TS
@@ -17,10 +19,29 @@ from thermolake.schema import HOME, MEASURES, READING_SCHEMA, TS
 TS_FORMAT = "yyyy-MM-dd HH:mm:ss[.SSSSSS]"
 
 
+#: Home names are kept as they are, padding included.
+_CSV = {
+    "header": "false", "nullValue": "", "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+}
+
+
+def _on_one_line(text: Column) -> Column:
+    """Text with line breaks and backslashes written as backslash escapes."""
+    for plain, escaped in (("\\", "\\\\"), ("\n", "\\n"), ("\r", "\\r")):
+        text = F.replace(text, F.lit(plain), F.lit(escaped))
+    return text
+
+
+def _as_written(text: Column) -> Column:
+    """The text before ``_on_one_line``."""
+    parts = F.split(text, r"\\\\")
+    return F.array_join(F.transform(parts, lambda p: F.replace(F.replace(p, F.lit("\\n"), F.lit("\n")), F.lit("\\r"), F.lit("\r"))), "\\")
+
+
 def as_text_fields(readings: DataFrame) -> DataFrame:
-    """Every field as text, in the fixed order; decimals in plain notation."""
+    """Every field as text on one line, in the fixed order; decimals in plain notation."""
     return readings.select(
-        F.col(HOME), F.col(TS).cast("string").alias(TS), *[F.col(m).cast("string").alias(m) for m in MEASURES]
+        _on_one_line(F.col(HOME)).alias(HOME), F.col(TS).cast("string").alias(TS), *[F.col(m).cast("string").alias(m) for m in MEASURES]
     )
 
 
@@ -29,8 +50,7 @@ def write_clean_csv(readings: DataFrame, path: str) -> None:
     (
         as_text_fields(readings.orderBy(HOME, TS))
         .write.mode("overwrite")
-        .option("header", "false")
-        .option("nullValue", "")
+        .options(**_CSV)
         .option("emptyValue", "")
         .csv(path)
     )
@@ -38,23 +58,23 @@ def write_clean_csv(readings: DataFrame, path: str) -> None:
 
 def read_clean_csv(spark: SparkSession, path: str) -> DataFrame:
     """Parse the clean zone by position into typed columns; a bad field fails the job."""
-    return (
+    rows = (
         spark.read.schema(READING_SCHEMA)
-        .option("header", "false")
+        .options(**_CSV)
         .option("mode", "FAILFAST")
         .option("timestampNTZFormat", TS_FORMAT)
-        .option("nullValue", "")
         .option("enforceSchema", "true")
         .csv(path)
     )
+    return rows.withColumn(HOME, _as_written(F.col(HOME)))
 
 
 def read_csv_export(spark: SparkSession, path: str) -> DataFrame:
     """Read a headed CSV export with every field as text, keeping the file order.
 
-    Quoted fields may hold commas, quotes and line breaks. ``source_file`` and
-    ``row_in_file`` give the arrival order: a multi-line CSV file is read by one
-    task, in order.
+    Quoted fields may hold commas, quotes and line breaks. ``row_order`` rises
+    from row to row and from file to file in order of their names; each file is
+    read by one task, and files are read side by side.
     """
     df = (
         spark.read.option("header", "true")
@@ -64,8 +84,12 @@ def read_csv_export(spark: SparkSession, path: str) -> DataFrame:
         .option("encoding", "UTF-8")
         .csv(path)
     )
-    return df.select("*", F.col("_metadata.file_path").alias("source_file"),
-                     F.monotonically_increasing_id().alias("row_in_file"))
+    names = sorted(unquote(file.rsplit("/", 1)[-1]) for file in df.inputFiles())
+    files = spark.createDataFrame(list(enumerate(names)), "__rank long, __file string")
+    # The low 33 bits of the id count a task's rows.
+    rows = df.select("*", F.col("_metadata.file_name").alias("__file"), F.monotonically_increasing_id().alias("__row"))
+    order = F.shiftleft("__rank", 33) + F.col("__row").bitwiseAND(F.lit((1 << 33) - 1))
+    return rows.join(F.broadcast(files), "__file").select(*df.columns, order.alias("row_order"))
 
 
 def shortest_decimal_text(col) -> "F.Column":

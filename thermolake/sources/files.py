@@ -34,6 +34,16 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         out.close()
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """Content of a small text file."""
+    fs, p = _fs(spark, path)
+    data = fs.open(p)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(data, "UTF-8")
+    finally:
+        data.close()
+
+
 def delete_own(spark: SparkSession, path: str) -> None:
     """Remove a folder this job created in the same run (staging output)."""
     fs, p = _fs(spark, path)

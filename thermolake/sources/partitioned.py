@@ -11,16 +11,19 @@ changes nothing.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from thermolake.operators.dedup import keep_last
 from thermolake.schema import TS
-from thermolake.sources.files import exists
+from thermolake.sources.files import delete_own, exists, read_text, write_text
 
 DAY = "day"
+_SEAL = "staged.json"
 
 
 def with_day(df: DataFrame) -> DataFrame:
@@ -62,6 +65,29 @@ class DayTable:
         rows = batch if old is None else old.unionByName(batch)
         return keep_last(rows, key, arrival)
 
+    def stage(self, rows: DataFrame, stage: str) -> None:
+        """Write complete new days to the folder ``stage``, to be applied later; ``seal`` ends it."""
+        by_day(rows).write.mode("overwrite").partitionBy(DAY).parquet(f"{stage}/merged")
+
+    @staticmethod
+    def seal(spark: SparkSession, schema: StructType, stage: str) -> None:
+        """Mark a stage as complete, with the schema of its days."""
+        write_text(spark, f"{stage}/{_SEAL}", schema.json())
+
+    @staticmethod
+    def staged(spark: SparkSession, stage: str) -> DataFrame | None:
+        """The days of a complete stage, or None; a stage may hold no rows."""
+        if not exists(spark, f"{stage}/{_SEAL}"):
+            return None
+        schema = StructType.fromJson(json.loads(read_text(spark, f"{stage}/{_SEAL}")))
+        return spark.read.schema(schema).parquet(f"{stage}/merged")
+
+    @staticmethod
+    def drop_stage(spark: SparkSession, stage: str) -> None:
+        """Remove an applied stage, its seal first, so that a stop in between leaves no stage that looks complete."""
+        delete_own(spark, f"{stage}/{_SEAL}")
+        delete_own(spark, stage)
+
     def replace_days(self, rows: DataFrame) -> None:
         """Overwrite exactly the days present in ``rows``."""
         (

@@ -18,20 +18,9 @@ MESSAGE_SCHEMA = (
     "partition int, offset bigint, key string, value string, published_at timestamp_ntz, topic string"
 )
 
-# Field names of a published export row, in header order; line_no is not part of it.
-EXPORT_FIELDS = [
-    "timestamp", "home",
-    "temperature_salon", "humidity_salon", "air_salon",
-    "temperature_chambre", "humidity_chambre", "air_chambre",
-    "temperature_bureau", "humidity_bureau", "air_bureau",
-    "temperature_exterieur", "humidity_exterieur", "air_exterieur",
-    "device_fw", "note",
-]
-
-
 def encode_rows(rows: DataFrame, fields: list[str] | None = None) -> DataFrame:
-    """One JSON object per row: every field as a JSON string, null fields as JSON null."""
-    fields = fields or [c for c in EXPORT_FIELDS if c in rows.columns]
+    """One JSON object per row: every field (default: every column) as a JSON string, null fields as JSON null."""
+    fields = fields or rows.columns
     value = F.to_json(F.struct(*[F.col(c).cast("string").alias(c) for c in fields]), {"ignoreNullFields": "false"})
     return rows.withColumn("value", value)
 
@@ -47,11 +36,12 @@ def publish(
 ) -> int:
     """Publish every row as one unkeyed message; returns the number of messages sent.
 
+    The message holds all columns but ``order``, which gives the arrival order.
     In a message folder, offsets continue after the highest offset already
     there, and within a partition they rise with ``order``.
     """
     spark = rows.sparkSession
-    encoded = encode_rows(rows)
+    encoded = encode_rows(rows, [c for c in rows.columns if c != order])
     if fmt == "kafka":
         out = encoded.select(F.lit(None).cast("string").alias("key"), "value")
         out.write.format("kafka").options(**(options or {})).option("topic", topic).save()

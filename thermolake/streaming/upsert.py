@@ -34,8 +34,7 @@ from thermolake.operators.dedup import keep_last
 from thermolake.operators.validation import tag_messages
 from thermolake.schema import HOME, MEASURES, TS
 from thermolake.sources import snapshots
-from thermolake.sources.files import delete_own, exists, write_text
-from thermolake.sources.partitioned import DAY, DayTable, by_day, with_day
+from thermolake.sources.partitioned import DAY, DayTable, with_day
 
 KEY = [HOME, TS]
 # measures of the monthly view and their rounding, in output order
@@ -110,26 +109,26 @@ class TopicCleaner:
         rows = _valid_readings(batch, self.value, self.arrival).select("*", F.coalesce(alert, F.lit(False)).alias("alert"))
         winners = with_day(keep_last(rows, KEY, self.arrival))
         merged = self.clean.merged_days(spark, winners, KEY, self.arrival)
-        by_day(merged).write.mode("overwrite").partitionBy(DAY).parquet(f"{stage}/merged")
+        self.clean.stage(merged, stage)
         if "monthly_summary" in self.views:
             keys = winners.select(*KEY)
             days = winners.select(DAY).distinct()
             before = self.clean.days_of(spark, days)
-            after = spark.read.parquet(f"{stage}/merged").join(keys, KEY, "left_semi")
+            after = spark.read.schema(merged.schema).parquet(f"{stage}/merged").join(keys, KEY, "left_semi")
             change = _contributions(after, 1)
             if before is not None:
                 change = change.unionByName(_contributions(before.join(keys, KEY, "left_semi"), -1))
             _sum_state(change).write.mode("overwrite").parquet(f"{stage}/monthly_change")
-        write_text(spark, f"{stage}/_STAGED", "")
+        self.clean.seal(spark, merged.schema, stage)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         stage = f"{self.root}/_batches/{batch_id:012d}"
-        if not exists(spark, f"{stage}/_STAGED"):
+        if self.clean.staged(spark, stage) is None:
             self._stage(batch, stage)
-        merged = spark.read.parquet(f"{stage}/merged")
+        merged = self.clean.staged(spark, stage)
         if merged.isEmpty():
-            delete_own(spark, stage)
+            self.clean.drop_stage(spark, stage)
             return
         self.clean.replace_days(merged)
         if "hourly_peaks" in self.views:
@@ -145,7 +144,7 @@ class TopicCleaner:
             snapshots.write_version(state, self.monthly_root, batch_id)
         # Everything of this batch is applied: a replay from here finds the days
         # already merged and the summary version written, so the stage can go.
-        delete_own(spark, stage)
+        self.clean.drop_stage(spark, stage)
 
     def run(self, stream: DataFrame, checkpoint: str, drain: bool = True, trigger_seconds: int = 60):
         writer = stream.writeStream.foreachBatch(self.process).option("checkpointLocation", checkpoint)
