@@ -35,7 +35,7 @@ WIDTH = VALUES // BLOCKS
 #: Two sets with likeness 0.75 differ in 16 values on average, and in more than 30 once in 30,000 times.
 MOST_DIFFERENT = 30
 _FACTORS = np.random.default_rng(5).integers(1, 2**63, VALUES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-_BLOCK_SHINGLES = 65_536
+_BLOCK_SHINGLES = 8192
 #: Documents compared in one task, about.
 BLOCK_ROWS = 1500
 _DESCRIPTION = StructType().add("n_shingles", LongType()).add("content", BinaryType()).add("signature", BinaryType())

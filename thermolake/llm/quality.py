@@ -55,7 +55,7 @@ def features(text: str | None) -> np.ndarray:
     seen = np.zeros(FEATURES, bool)
     for grams in (_ngrams(raw, 4, 1), _ngrams(_KINDS[raw], 6, 2), _ngrams(recurring, 5, 3)):
         seen[grams] = True
-    return np.flatnonzero(seen)
+    return np.flatnonzero(seen).astype(np.int32)
 
 
 @dataclass

@@ -13,13 +13,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thermolake.llm import embeddings, language_model, mixing, near_duplicates, packing, quality, sharding, spans, tokens
+from thermolake.sources.tables import read_table
 
 #: Documents scoring at least this are of good quality.
 GOOD = 0.7
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.parquet(f"{folder}/documents.parquet")
+    return read_table(spark, folder, "documents")
 
 
 def word_tokenizer() -> str:
@@ -34,7 +35,7 @@ def _fold(folds: int) -> Column:
 
 def score_quality(spark: SparkSession, docs: DataFrame, folder: str) -> Column:
     """Quality of the texts in ``docs``, learned from the labelled documents outside fold 2 of 4."""
-    labels = spark.read.parquet(f"{folder}/labels.parquet").filter(_fold(4) != 2)
+    labels = read_table(spark, folder, "labels").filter(_fold(4) != 2)
     return quality.score(docs, quality.fit(documents(spark, folder), labels))
 
 
@@ -102,4 +103,4 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Link embeddings of equal labels with a cosine of at least 0.98; one of each group is kept."""
-    return embeddings.near_duplicates(spark.read.parquet(f"{folder}/embeddings.parquet"))
+    return embeddings.near_duplicates(read_table(spark, folder, "embeddings"))

@@ -23,7 +23,7 @@ from tokenizers import Tokenizer
 from thermolake.llm.words import words
 
 #: Words that a task's counter or cache holds before it is thinned.
-MOST_CACHED = 600_000
+MOST_CACHED = 250_000
 PUNCTUATION = b"!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
 
 
