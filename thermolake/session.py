@@ -40,4 +40,12 @@ def recommended_conf() -> dict[str, str]:
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.variant.allowDuplicateKeys": "true",
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "1000",  # rows may hold long texts
     }
+
+
+def configure(spark: SparkSession) -> SparkSession:
+    """Apply the recommended settings to a running session."""
+    for key, value in recommended_conf().items():
+        spark.conf.set(key, value)
+    return spark

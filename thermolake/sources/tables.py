@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from thermolake.session import configure
+
 
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read one table; column pruning and filters reach the Parquet scan."""
-    return spark.read.parquet(table_path(folder, name))
+    """Read one table in a session with the recommended settings; column pruning and filters reach the Parquet scan."""
+    return configure(spark).read.parquet(table_path(folder, name))
