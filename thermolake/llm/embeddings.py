@@ -176,7 +176,9 @@ def _linked(points: DataFrame, least: float, overlap: int) -> DataFrame:
         return pd.DataFrame({"id": ids, "near": [ids[row[row >= 0]] for row in chosen]})
 
     lists = shards.groupBy("label", "shard").applyInPandas(build, "id long, near array<long>")
-    graph = lists.groupBy("id").agg(F.array_distinct(F.flatten(F.collect_list("near"))).alias("near"))
+    # Links go both ways, so that no member of a dense group is out of reach.
+    edges = lists.select("id", F.explode("near").alias("to"))
+    graph = edges.union(edges.select("to", "id")).groupBy("id").agg(F.collect_set("to").alias("near"))
 
     def look(shard: pd.DataFrame) -> pd.DataFrame:
         shard = shard.sort_values("id", ignore_index=True)
@@ -198,7 +200,8 @@ def _linked(points: DataFrame, least: float, overlap: int) -> DataFrame:
         kept = shard["home"].to_numpy() | (root != np.arange(len(ids)))
         return pd.DataFrame({"id": ids, "others": others, "root": ids[root]})[kept]
 
-    return shards.join(graph, "id").groupBy("label", "shard").applyInPandas(look, "id long, others long, root long")
+    known = shards.join(graph, "id", "left").withColumn("near", F.coalesce("near", F.array().cast("array<bigint>")))
+    return known.groupBy("label", "shard").applyInPandas(look, "id long, others long, root long")
 
 
 def exact_links(points: DataFrame, least: float, sample: int) -> DataFrame:
@@ -236,8 +239,7 @@ def near_duplicates(
     that are null, zero or hold null or non-finite values, and those with a
     null label or key, are linked with nothing. If the audit of ``audited``
     points finds fewer than the share ``recall`` of all links, shards overlap
-    twice as much and the graph is built anew, until every point is in every
-    shard of its label.
+    twice as much and the graph is built anew, as long as that finds more.
     """
 
     @pandas_udf("array<double>")
@@ -249,16 +251,16 @@ def near_duplicates(
     )
     usable = rows.filter("id is not null and label is not null and point is not null")
     points = save(usable.groupBy("label", "point").agg(F.min("id").alias("id"), F.count("*").alias("copies")), "points")
-    overlap = OVERLAP
+    overlap, before = OVERLAP, -1
     while True:
         linked = save(_linked(points, least, overlap), "linked")
         totals = linked.groupBy("id").agg(F.sum("others").alias("others"))
         found, exact = (
             exact_links(points, least, audited).join(totals, "id").agg(F.sum(F.least("others", "exact")), F.sum("exact")).first()
         )
-        if not exact or found >= recall * exact or overlap >= MOST_PIVOTS:
+        if not exact or found >= recall * exact or found <= before:
             break
-        overlap *= 2
+        overlap, before = overlap * 2, found
     copies = usable.join(points.select("label", "point", F.col("id").alias("first"), "copies"), ["label", "point"])
     copies = save(copies.select("id", "first", "copies"), "copies")
     groups = components(linked.select(F.col("id").alias("a"), F.col("root").alias("b")).union(copies.select("id", "first")))
