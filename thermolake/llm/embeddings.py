@@ -1,44 +1,51 @@
 """Link nearly equal embeddings through a pruned neighbour graph.
 
-Equal vectors form one point. The points of a label are dealt to shards around
-pivots, each point to the shards of its nearest pivots, so shards overlap. In
-every shard each point keeps a few neighbours, chosen so that none is much
-closer to another one than to the point itself. The neighbour lists of all
-shards are united into one flat graph. A point is then looked for in its
-nearest shard: a greedy search walks the graph from the shard's medoid and from
-the point's own neighbours, and expands through all points within range. Every link
-is verified in double precision, and an audit compares a sample of points with
-all others.
+Equal vectors form one point. The points of a label are dealt to cells around
+pivots, each point to the cells of its nearest pivots, so cells overlap. Within
+a cell, points are clustered again into overlapping clusters. In each cluster a
+point keeps a few neighbours, chosen so that none is much closer to another one
+than to the point itself. The lists of all clusters are united into one flat
+graph. A greedy walk from the cell's medoid and the point's own place lead to
+its surroundings, and the search expands through all points within range.
+Every link is verified in double precision, and an audit compares a sample of
+vectors with all others. Vectors are shuffled once; all else moves ids.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from xxhash import xxh3_128_digest
 
 from thermolake.llm.components import components
-from thermolake.llm.tables import save
+from thermolake.llm.tables import save, sized
 
-#: Points of a shard, on average, before overlap.
-SHARD_POINTS = 500
-#: Most pivots in all; bounds what is broadcast. With more points than this allows for, shards grow.
+#: Points of a cell, on average, before overlap.
+CELL_POINTS = 1000
+#: Most pivots in all; bounds what is broadcast. With more points than this allows for, cells grow.
 MOST_PIVOTS = 16_384
 OVERLAP = 3
-#: Neighbours that a point keeps in each shard, chosen among so many nearest ones.
-DEGREE, NEAREST = 12, 40
+#: Points of a cluster, and clusters that a point belongs to.
+CLUSTER_POINTS, CLUSTERS = 400, 2
+#: Neighbours that a point keeps in each cluster, chosen among so many nearest ones.
+DEGREE, NEAREST = 10, 24
 #: A neighbour is left out if a chosen one is this many times closer to it than the point is.
 SLACK = 1.2
-#: Points that the greedy search keeps in view.
-BEAM = 16
 _ROWS = 1024
+#: Points looked for at a time, times points of the cell.
+_SEEN = 1 << 18
+
+Graph = tuple[np.ndarray, np.ndarray]
 
 
 def unit(vector: np.ndarray | None) -> np.ndarray | None:
     """The vector at length 1 in double precision, or None if it is null, zero or not finite throughout."""
-    if vector is None or any(v is None for v in vector):
+    if vector is None:
         return None
     values = np.asarray(vector, np.float64)
     largest = np.abs(values).max(initial=0.0)
@@ -49,19 +56,21 @@ def unit(vector: np.ndarray | None) -> np.ndarray | None:
 
 
 def pruned_neighbours(points: np.ndarray) -> np.ndarray:
-    """For every unit vector of a shard the places of its chosen neighbours; -1 fills up short lists."""
+    """For every unit vector of a cluster the places of its chosen neighbours; -1 fills up short lists."""
     n = len(points)
     chosen = np.full((n, DEGREE), -1)
-    for i in range(0, n, _ROWS):
+    most = min(NEAREST, n - 1)
+    for i in range(0, n if most else 0, _ROWS):
         likeness = points[i : i + _ROWS] @ points.T
         likeness[np.arange(len(likeness)), np.arange(i, i + len(likeness))] = -np.inf
-        nearest = np.argpartition(-likeness, min(NEAREST, n - 1) - 1, axis=1)[:, : min(NEAREST, n - 1)] if n > 1 else np.empty((n, 0), int)
+        nearest = np.argpartition(likeness, n - most, axis=1)[:, n - most :]
         values = np.take_along_axis(likeness, nearest, 1)
         order = np.argsort(-values, axis=1, kind="stable")
         nearest, values = np.take_along_axis(nearest, order, 1), np.take_along_axis(values, order, 1)
-        gaps = 1 - np.einsum("pad,pbd->pab", points[nearest], points[nearest])  # squared distances, halved
+        around = points[nearest]
+        gaps = 1 - around @ around.transpose(0, 2, 1)  # squared distances, halved
         open_, count = np.ones(nearest.shape, bool), np.zeros(len(nearest), np.int64)
-        for j in range(nearest.shape[1]):
+        for j in range(most):
             rows = np.flatnonzero(open_[:, j] & (count < DEGREE))
             chosen[i + rows, count[rows]] = nearest[rows, j]
             count[rows] += 1
@@ -69,57 +78,61 @@ def pruned_neighbours(points: np.ndarray) -> np.ndarray:
     return chosen
 
 
-def search(points: np.ndarray, graph: np.ndarray, wanted: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs (place in ``wanted``, place in ``points``) with a cosine of at least ``least``.
+def flat_graph(points: np.ndarray) -> Graph:
+    """United neighbour lists of overlapping clusters, in both directions.
 
-    ``graph`` lists every point's neighbours, filled up with -1; ``wanted``
-    has the places of the points to look for.
+    Point ``i`` has the neighbours ``near[starts[i]:starts[i + 1]]``.
     """
-    queries = points[wanted]
-    medoid = int(np.argmax(points @ points.mean(axis=0)))
-    rows = np.arange(len(wanted))
+    n = len(points)
+    single = points.astype(np.float32)
+    centres = single[np.linspace(0, n - 1, 1 + n // CLUSTER_POINTS, dtype=np.int64)]
+    member = np.argsort(-(single @ centres.T), axis=1, kind="stable")[:, :CLUSTERS]
+    links = [np.empty(0, np.int64)]
+    for cluster in range(len(centres)):
+        places = np.flatnonzero((member == cluster).any(axis=1))
+        chosen = pruned_neighbours(single[places])
+        at, slot = np.nonzero(chosen >= 0)
+        a, b = places[at], places[chosen[at, slot]]
+        links += [a * n + b, b * n + a]
+    a, b = np.divmod(np.unique(np.concatenate(links)), n)
+    return np.searchsorted(a, np.arange(n + 1)), b
+
+
+def _expand(graph: Graph, by: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All neighbours of the points ``at``, each with the ``by`` it was reached for."""
+    starts, near = graph
+    counts = starts[at + 1] - starts[at]
+    first = np.cumsum(counts) - counts
+    places = np.arange(counts.sum()) + np.repeat(starts[at] - first, counts)
+    return np.repeat(by, counts), near[places]
+
+
+def search(points: np.ndarray, graph: Graph, medoid: int, wanted: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs (place in ``wanted``, place in ``points``) with a cosine of at least ``least``, found along the graph."""
+    queries, rows = points[wanted], np.arange(len(wanted))
+    at, value, moving = np.full(len(wanted), medoid), queries @ points[medoid], rows
+    while len(moving):  # walk to ever closer points
+        by, near = _expand(graph, moving, at[moving])
+        likeness = np.einsum("ij,ij->i", queries[by], points[near])
+        order = np.lexsort((likeness, by))
+        best = order[np.flatnonzero(np.diff(by[order], append=-1))]
+        best = best[likeness[best] > value[by[best]] + 1e-12]
+        moving = by[best]
+        at[moving], value[moving] = near[best], likeness[best]
     seen = np.zeros((len(wanted), len(points)), bool)
-    seen[:, medoid] = seen[rows, wanted] = True
-    view = np.full((len(wanted), BEAM), -1)
-    values = np.full((len(wanted), BEAM), -np.inf)
-    waiting = np.zeros((len(wanted), BEAM), bool)
-    view[:, 0], values[:, 0], waiting[:, 0] = medoid, queries @ points[medoid], True
-    view[:, 1], values[:, 1], waiting[:, 1] = wanted, 1.0, True
-    near_medoid = (values[:, 0] >= least) & (wanted != medoid)
-    found_by, found = [rows[near_medoid], rows], [np.full(near_medoid.sum(), medoid), wanted]
-    while waiting.any():
-        active = np.flatnonzero(waiting.any(axis=1))
-        best = np.argmax(np.where(waiting[active], values[active], -np.inf), axis=1)
-        waiting[active, best] = False
-        near = graph[view[active, best]]
-        fresh = (near >= 0) & ~seen[active[:, None], near]
-        by, at = np.nonzero(fresh)
-        seen[active[by], near[by, at]] = True
-        likeness = np.full(near.shape, -np.inf)
-        likeness[by, at] = np.einsum("ij,ij->i", queries[active[by]], points[near[by, at]])
-        hit_by, hit_at = np.nonzero(likeness >= least)
-        found_by.append(active[hit_by])
-        found.append(near[hit_by, hit_at])
-        all_values = np.concatenate([values[active], likeness], axis=1)
-        top = np.argsort(-all_values, axis=1, kind="stable")[:, :BEAM]
-        values[active] = np.take_along_axis(all_values, top, 1)
-        view[active] = np.take_along_axis(np.concatenate([view[active], near], axis=1), top, 1)
-        waiting[active] = np.take_along_axis(np.concatenate([waiting[active], fresh], axis=1), top, 1)
-    # From here on the search leaves no point within range unexpanded.
-    by, at = np.concatenate(found_by), np.concatenate(found)
-    links = [(by, at)]
-    while len(by):
-        near = graph[at]
-        by, at = np.repeat(by, near.shape[1]), near.ravel()
-        fresh = at >= 0
-        by, at = by[fresh], at[fresh]
-        cells = np.unique((by * len(points) + at)[~seen[by, at]])
-        by, at = cells // len(points), cells % len(points)
-        seen[by, at] = True
+    arrived = (value >= least) & (at != wanted)
+    by, at = np.concatenate([rows, rows[arrived]]), np.concatenate([wanted, at[arrived]])
+    seen[by, at] = True
+    found = [(by, at)]
+    while len(by):  # leave no point within range unexpanded
+        by, at = _expand(graph, by, at)
+        fresh = ~seen[by, at]
+        seen[by[fresh], at[fresh]] = True
+        by, at = np.divmod(np.unique(by[fresh] * len(points) + at[fresh]), len(points))
         close = np.einsum("ij,ij->i", queries[by], points[at]) >= least
         by, at = by[close], at[close]
-        links.append((by, at))
-    by, at = (np.concatenate(x) for x in zip(*links))
+        found.append((by, at))
+    by, at = (np.concatenate(x) for x in zip(*found))
     other = at != wanted[by]
     return by[other], at[other]
 
@@ -137,94 +150,84 @@ def _roots(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         root = least
 
 
-def _shards(points: DataFrame, overlap: int) -> DataFrame:
-    """Each point once for every shard it belongs to; ``home`` marks the nearest one."""
-    sizes = {row.label: row["count"] for row in points.groupBy("label").count().orderBy(F.desc("count")).limit(MOST_PIVOTS).collect()}
-    share = min(1 / SHARD_POINTS, MOST_PIVOTS / 2 / max(1, sum(sizes.values())))
-    picked = points.filter(F.pmod(F.xxhash64("id"), F.lit(1 << 30)) < F.lit(int(share * (1 << 30)))).limit(MOST_PIVOTS)
-    pivots: dict[int, list] = {}
-    for row in picked.orderBy("id").collect():
-        pivots.setdefault(row.label, []).append(row.point)
-    shared = points.sparkSession.sparkContext.broadcast({k: np.array(v, np.float64) for k, v in pivots.items()})
+def _cells(points: DataFrame, n: int, least: float, overlap: int) -> DataFrame:
+    """Each point once for every cell it belongs to; ``rank`` 0 marks the nearest one.
+
+    A cell is left out if its pivot is so much farther than the nearest one
+    that no point linked to this one can be at home there.
+    """
+    share = min(1 / CELL_POINTS, MOST_PIVOTS / 2 / max(1, n))
+    picked = points.filter(F.pmod(F.xxhash64("point"), F.lit(1 << 30)) < F.lit(int(share * (1 << 30)))).limit(MOST_PIVOTS)
+    pivots: dict[str, list] = {}
+    for row in picked.select("kind", "point", "vector").collect():
+        pivots.setdefault(row.kind, []).append((row.point, unit(row.vector)))
+    shared = points.sparkSession.sparkContext.broadcast({k: np.array([p for _, p in sorted(v, key=lambda x: x[0])]) for k, v in pivots.items()})
+    reach = 2 * np.arccos(least)
 
     @pandas_udf("array<int>")
-    def nearest(labels: pd.Series, vectors: pd.Series) -> pd.Series:
-        out = np.empty(len(labels), object)
-        for label, places in labels.groupby(labels).indices.items():
-            around = shared.value.get(label)
+    def nearest(kinds: pd.Series, vectors: pd.Series) -> pd.Series:
+        out = np.empty(len(kinds), object)
+        for kind, places in kinds.groupby(kinds).indices.items():
+            around = shared.value.get(kind)
             if around is None:
-                out[places] = [np.zeros(1, np.int32)] * len(places)
-                continue
-            for i in range(0, len(places), _ROWS):
-                part = places[i : i + _ROWS]
-                likeness = np.stack(vectors.iloc[part].to_numpy()) @ around.T
-                order = np.argsort(-likeness, axis=1, kind="stable")[:, :overlap].astype(np.int32)
-                for place, row in zip(part, order):
-                    out[place] = row
+                around = np.zeros((1, len(vectors.iloc[places[0]])))
+            angles = np.arccos(np.clip(np.stack([unit(v) for v in vectors.iloc[places]]) @ around.T, -1, 1))
+            order = np.argsort(angles, axis=1, kind="stable")[:, :overlap].astype(np.int32)
+            angles = np.take_along_axis(angles, order, 1)
+            for place, row, near in zip(places, order, angles <= angles[:, :1] + reach + 1e-6):
+                out[place] = row[near]
         return pd.Series(out)
 
-    return points.select("*", F.posexplode(nearest("label", "point")).alias("rank", "shard")).withColumn("home", F.col("rank") == 0).drop("rank")
-
-
-def _linked(points: DataFrame, least: float, overlap: int) -> DataFrame:
-    """For every point ``id`` the rows it links to (``others``) and a point ``root`` in its component; rows may repeat an id."""
-    shards = save(_shards(points, overlap), "shards")
-
-    def build(shard: pd.DataFrame) -> pd.DataFrame:
-        ids = shard["id"].to_numpy()
-        chosen = pruned_neighbours(np.stack(shard["point"].to_numpy()))
-        return pd.DataFrame({"id": ids, "near": [ids[row[row >= 0]] for row in chosen]})
-
-    lists = shards.groupBy("label", "shard").applyInPandas(build, "id long, near array<long>")
-    # Links go both ways, so that no member of a dense group is out of reach.
-    edges = lists.select("id", F.explode("near").alias("to"))
-    graph = edges.union(edges.select("to", "id")).groupBy("id").agg(F.collect_set("to").alias("near"))
-
-    def look(shard: pd.DataFrame) -> pd.DataFrame:
-        shard = shard.sort_values("id", ignore_index=True)
-        ids, copies = shard["id"].to_numpy(), shard["copies"].to_numpy()
-        points_ = np.stack(shard["point"].to_numpy())
-        width = int(shard["near"].map(len).max())
-        lists_ = np.full((len(ids), max(1, width)), -1)
-        for i, near in enumerate(shard["near"]):
-            places = np.minimum(np.searchsorted(ids, near), len(ids) - 1)
-            places = places[ids[places] == near]
-            lists_[i, : len(places)] = places
-        homes = np.flatnonzero(shard["home"].to_numpy())
+    return points.select("*", F.posexplode(nearest("kind", "vector")).alias("rank", "cell"))
+
+
+def _linked(points: DataFrame, n: int, least: float, overlap: int) -> DataFrame:
+    """Linked points: ``point`` with the number of rows it links to (``others``), its ``id`` and a ``root`` in its component."""
+
+    def look(cell: pd.DataFrame) -> pd.DataFrame:
+        cell = cell.drop_duplicates("point").sort_values(["id", "point"], ignore_index=True)
+        ids, copies, home = cell["id"].to_numpy(), cell["copies"].to_numpy(), cell["rank"].to_numpy() == 0
+        places = np.stack([unit(v) for v in cell["vector"]])
+        graph = flat_graph(places)
+        medoid = int(np.argmax(places @ places.mean(axis=0)))
+        homes, step = np.flatnonzero(home), max(16, min(_ROWS, _SEEN // len(ids)))
         others, root = np.zeros(len(ids), np.int64), np.arange(len(ids))
-        for i in range(0, len(homes), _ROWS):
-            wanted = homes[i : i + _ROWS]
-            by, at = search(points_, lists_, wanted, least)
+        for i in range(0, len(homes), step):
+            wanted = homes[i : i + step]
+            by, at = search(places, graph, medoid, wanted, least)
             np.add.at(others, wanted[by], copies[at])
             root = _roots(len(ids), np.concatenate([np.arange(len(ids)), wanted[by]]), np.concatenate([root, at]))
-        kept = shard["home"].to_numpy() | (root != np.arange(len(ids)))
-        return pd.DataFrame({"id": ids, "others": others, "root": ids[root]})[kept]
+        kept = (others > 0) | (root != np.arange(len(ids)))
+        return pd.DataFrame({"point": cell["point"], "id": ids, "others": others, "root": ids[root]})[kept]
 
-    known = shards.join(graph, "id", "left").withColumn("near", F.coalesce("near", F.array().cast("array<bigint>")))
-    return known.groupBy("label", "shard").applyInPandas(look, "id long, others long, root long")
+    cells = _cells(points, n, least, overlap)
+    return cells.groupBy("kind", "cell").applyInPandas(look, "point binary, id long, others long, root long")
 
 
-def exact_links(points: DataFrame, least: float, sample: int) -> DataFrame:
-    """Links of a sample of points, found by comparing it with all points: ``id`` and ``exact``."""
-    chosen = points.orderBy(F.xxhash64("id", F.lit(1))).limit(sample).select("id", "label", "point").collect()
-    session = points.sparkSession
-    if not chosen:
-        return session.createDataFrame([], "id long, exact long")
-    ids, labels = np.array([r.id for r in chosen]), np.array([r.label for r in chosen])
-    shared = session.sparkContext.broadcast((ids, labels, np.array([r.point for r in chosen])))
+def exact_links(rows: DataFrame, least: float, sample: int) -> DataFrame:
+    """Rows within range of a sample of vectors, copies and itself included: ``point`` and ``exact``.
 
-    def compare(batches):
-        ids, labels, wanted = shared.value
-        counts = np.zeros(len(ids), np.int64)
+    The sample is compared with all rows.
+    """
+    picked = rows.select("point").orderBy(F.xxhash64("point", "id")).limit(sample).distinct()
+    chosen = rows.join(F.broadcast(picked), "point").dropDuplicates(["point"]).select("point", "kind", "vector").collect()
+    by_kind: dict[str, list] = {}
+    for row in chosen:
+        by_kind.setdefault(row.kind, []).append((bytes(row.point), unit(row.vector)))
+    shared = rows.sparkSession.sparkContext.broadcast({k: np.array([v for _, v in rows_]) for k, rows_ in by_kind.items()})
+    names = {k: [p for p, _ in rows_] for k, rows_ in by_kind.items()}
+
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counts = {kind: np.zeros(len(wanted), np.int64) for kind, wanted in shared.value.items()}
         for batch in batches:
-            for i in range(0, len(batch), _ROWS):
-                part = batch.iloc[i : i + _ROWS]
-                linked = (wanted @ np.stack(part["point"].to_numpy()).T >= least) & (labels[:, None] == part["label"].to_numpy())
-                linked &= ids[:, None] != part["id"].to_numpy()
-                counts += linked @ part["copies"].to_numpy()
-        yield pd.DataFrame({"id": ids, "exact": counts})
+            for kind, part in batch.groupby("kind"):
+                if kind in counts:
+                    counts[kind] += (shared.value[kind] @ np.stack([unit(v) for v in part["vector"]]).T >= least).sum(axis=1)
+        for kind, found in counts.items():
+            yield pd.DataFrame({"point": names[kind], "exact": found})
 
-    return points.mapInPandas(compare, "id long, exact long").groupBy("id").agg(F.sum("exact").alias("exact"))
+    counted = rows.select("kind", "vector").mapInPandas(compare, "point binary, exact long")
+    return counted.groupBy("point").agg(F.sum("exact").alias("exact"))
 
 
 def near_duplicates(
@@ -237,38 +240,45 @@ def near_duplicates(
     vectors with a cosine of at least ``least`` found), ``component_id`` and
     ``kept`` (whether the row has the smallest key of its component). Vectors
     that are null, zero or hold null or non-finite values, and those with a
-    null label or key, are linked with nothing. If the audit of ``audited``
-    points finds fewer than the share ``recall`` of all links, shards overlap
-    twice as much and the graph is built anew, as long as that finds more.
+    null label or key, are linked with nothing; so are vectors of different
+    lengths. Rows that share a key belong to one component. If the audit of
+    ``audited`` rows finds fewer than the share ``recall`` of all links, cells
+    overlap twice as much and the graph is built anew, as long as that finds
+    more.
     """
 
-    @pandas_udf("array<double>")
-    def normal(values: pd.Series) -> pd.Series:
-        return values.map(unit, na_action=None)
-
-    rows = save(
-        vectors.select(F.col(key).alias("id"), F.col(label).cast("long").alias("label"), normal(F.col(vector)).alias("point")), "vectors"
-    )
-    usable = rows.filter("id is not null and label is not null and point is not null")
-    points = save(usable.groupBy("label", "point").agg(F.min("id").alias("id"), F.count("*").alias("copies")), "points")
-    overlap, before = OVERLAP, -1
+    @pandas_udf("binary")
+    def digest(kinds: pd.Series, values: pd.Series) -> pd.Series:
+        units = map(unit, values)
+        return pd.Series([None if k is None or u is None else xxh3_128_digest(k.encode() + u.tobytes()) for k, u in zip(kinds, units)])
+
+    named = vectors.select(F.col(key).alias("id"), F.col(label).cast("string").alias("label"), F.col(vector).alias("vector"))
+    kind = F.when(F.col("id").isNotNull(), F.concat("label", F.lit("/"), F.size("vector").cast("string")))
+    rows = named.select("id", "vector", kind.alias("kind")).withColumn("point", digest("kind", "vector"))
+    described = save(rows.select("id", "point"), "vectors")
+    usable = rows.filter("point is not null")
+    classes = described.filter("point is not null").groupBy("point").agg(F.min("id").alias("first"), F.count("*").alias("copies"))
+    repeated = sized(save(classes.filter("copies > 1"), "repeated-vectors"))
+    points = usable.join(repeated, "point", "left").filter("first is null or first = id").withColumn("copies", F.coalesce("copies", F.lit(1)))
+    points = points.select("id", "kind", "point", "vector", "copies")
+    exact = save(exact_links(usable, least, audited).join(repeated, "point", "left").select(
+        "point", (F.col("exact") - F.coalesce("copies", F.lit(1))).alias("exact")), "audit")
+    n, overlap, before = described.count(), OVERLAP, -1
     while True:
-        linked = save(_linked(points, least, overlap), "linked")
-        totals = linked.groupBy("id").agg(F.sum("others").alias("others"))
-        found, exact = (
-            exact_links(points, least, audited).join(totals, "id").agg(F.sum(F.least("others", "exact")), F.sum("exact")).first()
-        )
-        if not exact or found >= recall * exact or found <= before:
+        linked = save(_linked(points, n, least, overlap), "linked")
+        others = linked.filter("others > 0").select("point", "others")
+        found, wanted = exact.join(others, "point", "left").agg(F.sum(F.least(F.coalesce("others", F.lit(0)), "exact")), F.sum("exact")).first()
+        if not wanted or found >= recall * wanted or found <= before:
             break
         overlap, before = overlap * 2, found
-    copies = usable.join(points.select("label", "point", F.col("id").alias("first"), "copies"), ["label", "point"])
-    copies = save(copies.select("id", "first", "copies"), "copies")
-    groups = components(linked.select(F.col("id").alias("a"), F.col("root").alias("b")).union(copies.select("id", "first")))
-    counts = copies.join(totals.withColumnRenamed("id", "first"), "first").select("id", (F.col("others") + F.col("copies") - 1).alias("n_links"))
+    placed = described.join(repeated, "point", "left")
+    same = placed.filter("first != id").select(F.col("id").alias("a"), F.col("first").alias("b"))
+    groups = save(components(linked.select(F.col("id").alias("a"), F.col("root").alias("b")).union(same)), "groups")
+    n_links = F.coalesce("others", F.lit(0)) + F.coalesce("copies", F.lit(1)) - 1
     return (
-        rows.select("id").join(counts.distinct(), "id", "left").join(groups, "id", "left")
+        placed.join(sized(others), "point", "left").join(sized(groups), "id", "left")
         .select(
-            F.col("id").alias(key), F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("component", "id").alias("component_id"),
+            F.col("id").alias(key), n_links.alias("n_links"), F.coalesce("component", "id").alias("component_id"),
             F.coalesce(F.col("component") == F.col("id"), F.lit(True)).alias("kept"),
         )
     )
