@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from thermolake import jobs
 from thermolake.operators import cleaning
-from thermolake.plans import approximate, diagnostics
+from thermolake.plans import approximate, diagnostics, profiles
 from thermolake.schema import MEASURES
 from thermolake.sources.tables import read_table
 
@@ -92,3 +94,33 @@ def test_approx_band_contrast_has_admissible_cutoffs(spark, odd):
     assert lows and highs
     assert any(abs(got.low_band_mean - v) <= 0.005 for v in lows)
     assert any(abs(got.high_band_mean - v) <= 0.005 for v in highs)
+
+
+def test_small_distinct_counts_are_exact(spark):
+    """Made-up messages: 2,000 homes with 16 readings each, sent twice."""
+    measures = ", ".join(f'"{m}": 1' for m in MEASURES)
+    value = F.format_string(f'{{"home": "h%d", "timestamp": "2023-01-01 %02d:00:00", {measures}}}', F.col("id") % 2000, F.floor(F.col("id") / 2000) % 16)
+    msgs = spark.range(64_000).select(
+        F.lit(0).alias("partition"), F.col("id").alias("offset"), F.lit("k").alias("key"), value.alias("value"), F.lit(None).cast("timestamp").alias("published_at")
+    )
+    assert [r.estimate for r in approximate.distinct_readings(msgs).collect()] == [16] * 2000
+
+
+def test_band_contrast_leaves_out_ties_that_overfill_a_band(spark):
+    """Made-up readings: 19.5% of the differences are 0, and 3% share the value at the 20% mark."""
+    rows = spark.range(1000).select(
+        F.when(F.col("id") < 195, 0).when(F.col("id") < 225, 1).otherwise(F.col("id")).cast("decimal(28,15)").alias("temperature_bureau"),
+        F.when(F.col("id").between(195, 224), 100).otherwise(0).cast("decimal(28,15)").alias("humidity_bureau"),
+        *[F.lit(0).cast("decimal(28,15)").alias(c) for c in ("temperature_salon", "humidity_salon")],
+    )
+    assert tuple(approximate.rank_band_contrast(rows).first()) == (0.0, 0.0)
+
+
+def test_drying_fit_of_nearly_constant_differences(spark):
+    """Made-up readings that differ in the last decimal place only."""
+    rows = spark.createDataFrame([("a", "20", "1"), ("a", "20.000000000000001", "2")], "home string, x string, y string").select(
+        "home", F.col("x").cast("decimal(28,15)").alias("temperature_bureau"), F.col("y").cast("decimal(28,15)").alias("humidity_bureau"),
+        *[F.lit(0).cast("decimal(28,15)").alias(c) for c in ("temperature_salon", "humidity_salon")],
+    )
+    fit = profiles.office_drying_fit(rows).first()
+    assert fit.rows == 2 and abs(fit.slope / 1e15 - 1) < 1e-9 and abs(fit.r2 - 1) < 1e-9

@@ -31,6 +31,11 @@ def plain(value):
     return json.loads(value.strip(model.WS), object_pairs_hook=dict)
 
 
+def written(value):
+    """The message with its numbers as written."""
+    return json.loads(value.strip(model.WS), parse_int=str, parse_float=str)
+
+
 def test_stage_counts(messages, records):
     tags = [model.tag(r["value"]) for r in records]
     reasons = Counter(t[0] for t in tags)
@@ -78,11 +83,21 @@ def test_parse_messages(messages, records):
             elif isinstance(want, str):
                 assert have == want
             elif isinstance(want, (int, float)) and not isinstance(want, bool):
-                assert math.isclose(float(have), float(want), rel_tol=1e-15)
+                assert have == written(r["value"])[f]
             else:
                 assert json.loads(have) == want
 
 
+def test_parsed_numbers_keep_their_text(spark):
+    """Made-up messages with numbers in unusual forms, beside strings that look like marked numbers."""
+    text = r'{"n": [1.50, "a\"2"], "home": "#1", "timestamp": "\\", "air_salon": 42.50, "air_bureau": 1E3, "air_chambre": -0.0, "air_exterieur": "#7"}'
+    long = '{"x": "' + "7\\\\n" * 100_000 + '", "y": [' + "1.0, " * 50_000 + '2], "home": 1e-1000000000}'
+    rows = spark.createDataFrame([(0, 0, text), (0, 1, long)], "partition int, offset long, value string")
+    first, second = cleaning.parse_messages(rows).orderBy("offset").collect()
+    assert (first.home, first.timestamp, first.air_salon, first.air_bureau) == ("#1", "\\", "42.50", "1E3")
+    assert (first.air_chambre, first.air_exterieur, second.home) == ("-0.0", "#7", "1e-1000000000")
+
+
 def test_late_arrivals(messages, records):
     want = set()
     for r in records:

@@ -47,6 +47,15 @@ def with_body(df: DataFrame, value: str = "value", name: str = "__body") -> Data
     return df.select("*", F.inline(F.array(F.struct(decode(F.col(value)).alias(name)))))
 
 
+#: A number outside strings, after everything since the one before it.
+BARE_NUMBER = r'\G((?:[^"0-9-]|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)(-?[0-9][0-9.eE+-]*+)'
+
+
+def quote_numbers(value: Column) -> Column:
+    """JSON text with every number as a string that starts with ``#``, so that parsing keeps it as written."""
+    return F.regexp_replace(value, BARE_NUMBER, '$1"#$2"')
+
+
 def object_keys(value: Column) -> Column:
     """Distinct top-level field names of a message text that is one strict object."""
     return F.array_distinct(F.json_object_keys(strip(value)))

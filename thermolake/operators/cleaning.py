@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from thermolake.functions import sql_text as sql
-from thermolake.functions.messages import with_body
+from thermolake.functions.messages import quote_numbers, with_body
 from thermolake.operators.dedup import keep_last
 from thermolake.operators.validation import tag_messages, tag_source_rows
 from thermolake.schema import DEC_TEXT, HOME, MEASURES, TS
@@ -65,16 +65,18 @@ def coerce_measures(lines: DataFrame, dtype: str = DEC_TEXT) -> DataFrame:
 def parse_messages(messages: DataFrame) -> DataFrame:
     """Known fields of every message that is one strict JSON object, as text.
 
-    A string gives its content, a number its digits, and a boolean, array or
-    object its JSON text; an absent field or JSON null gives null.
+    A string gives its content, a number its text as written, and a boolean,
+    array or object its JSON text; an absent field or JSON null gives null.
     """
     order = [HOME, TS] + MEASURES
     parsed = with_body(messages.select("partition", "offset", "value")).filter(F.col("__body").isNotNull())
+    parsed = with_body(parsed.withColumn("__quoted", quote_numbers(F.col("value"))), "__quoted", "__written")
     kinds = parsed.selectExpr(
         "partition",
         "offset",
         *[f"__body.{sql.name(f)} AS __v_{f}" for f in order],
         *[f"schema_of_variant(__body.{sql.name(f)}) AS __k_{f}" for f in order],
+        *[f"__written.{sql.name(f)} AS __w_{f}" for f in order],
     )
     return kinds.selectExpr(
         "partition",
@@ -82,6 +84,7 @@ def parse_messages(messages: DataFrame) -> DataFrame:
         *[
             f"CASE WHEN __k_{f} = 'VOID' THEN NULL "
             f"WHEN startswith(__k_{f}, 'ARRAY') OR startswith(__k_{f}, 'OBJECT') THEN to_json(__v_{f}) "
+            f"WHEN {sql.is_number(f'__k_{f}')} THEN substring(CAST(__w_{f} AS STRING), 2) "
             f"ELSE CAST(__v_{f} AS STRING) END AS {sql.name(f)}"
             for f in order
         ],

@@ -2,7 +2,7 @@
 
 Quantiles use Spark's ``percentile_approx`` (a mergeable sketch: partial
 aggregation before the shuffle, relative rank error 1/accuracy), distinct
-counts use HyperLogLog++, and heavy hitters use the frequent-items sketch
+counts use HyperLogLog sketches, and heavy hitters use the frequent-items sketch
 followed by exact counts for the few candidates it returns.
 """
 
@@ -33,10 +33,13 @@ def monthly_quantiles(readings: DataFrame, quantiles=(0.5, 0.9, 0.99), accuracy:
     return wide.select(HOME, "month", F.explode(F.array(*entries)).alias("__q")).select(HOME, "month", "__q.*")
 
 
-def distinct_readings(messages: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated number of distinct reading instants per home among valid messages."""
+def distinct_readings(messages: DataFrame, log_buckets: int = 14) -> DataFrame:
+    """Estimated number of distinct reading instants per home among valid messages.
+
+    The sketch counts small sets exactly; with 2^14 buckets larger ones are off by about 1%.
+    """
     valid = tag_messages(messages).filter(F.col("reason").isNull())
-    return valid.groupBy(HOME).agg(F.approx_count_distinct("ts", rsd).cast("bigint").alias("estimate"))
+    return valid.groupBy(HOME).agg(F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64("ts"), F.lit(log_buckets))).alias("estimate"))
 
 
 def lateness_quantiles(messages: DataFrame, quantiles=(0.5, 0.95, 0.99), accuracy: int = ACCURACY) -> DataFrame:
@@ -92,7 +95,9 @@ def rank_band_contrast(
 
     Null differences count as larger than every value, so they are replaced by
     a value above all differences before the quantiles are taken; the cut-offs
-    and the band means then take one pass each.
+    and the band means then take one pass each. Many rows may share a cut-off's
+    value. They belong to the band if its share of the rows is closer to the
+    wanted one with them than without.
     """
     rows = _d(readings)
     ranked = F.coalesce(F.col("d"), F.lit(NULL_LAST).cast("decimal(29,15)"))
@@ -101,13 +106,21 @@ def rank_band_contrast(
         return readings.sparkSession.createDataFrame([(None, None)], "low_band_mean double, high_band_mean double")
     c_low, c_high = found
     d = F.col("d")
-    in_low = d <= F.lit(c_low)
-    in_high = (d >= F.lit(c_high)) | d.isNull()
+    bands = {
+        "low": (low, d <= F.lit(c_low), d < F.lit(c_low)),
+        "high": (1 - high, (d >= F.lit(c_high)) | d.isNull(), (d > F.lit(c_high)) | d.isNull()),
+    }
+
+    def band(share, with_ties, without):
+        def mean(cond):
+            return F.round(F.avg(F.when(cond, F.col("h"))), 2).cast("double")
+
+        def miss(cond):
+            return F.abs(F.count_if(cond) / F.count(F.lit(1)) - share)
 
-    def band(cond):
-        return F.round(F.avg(F.when(cond, F.col("h"))), 2).cast("double")
+        return F.when(miss(with_ties) <= miss(without), mean(with_ties)).otherwise(mean(without))
 
-    return rows.agg(band(in_low).alias("low_band_mean"), band(in_high).alias("high_band_mean"))
+    return rows.agg(*[band(*parts).alias(f"{name}_band_mean") for name, parts in bands.items()])
 
 
 def global_percent_rank(readings: DataFrame, points: int = 400, accuracy: int = ACCURACY) -> DataFrame:
