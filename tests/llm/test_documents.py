@@ -141,6 +141,19 @@ def test_token_counts_and_packing_equal_the_library(spark, small, odd_docs, noth
     assert packing.pack(nothing, file).count() == 0
 
 
+def test_punctuation_after_any_character_equals_the_library(spark):
+    file = queries.word_tokenizer()
+    library = Tokenizer.from_file(file)
+    encoder = tokens.WordTokens(library.to_str())
+    characters = [chr(c) for c in [*range(0x21, 0x3100), *range(0xAC00, 0xAC80), *range(0x1F600, 0x1F650)]]
+    texts = [f"a{c}{mark}" for c in characters for mark in (".", "',")]
+    texts += ["'hello', she said", "the dogs'. \u201cHi\u201d. wait\u2026. \u0928\u0940, \u0130. \u0958!"]
+    expected = [library.encode(text, add_special_tokens=False).ids for text in texts]
+    assert [text for text, ids in zip(texts, expected) if np.frombuffer(encoder.text_ids(text), "<u4").tolist() != ids] == []
+    table = spark.createDataFrame([(text, len(ids)) for text, ids in zip(texts[-400:], expected[-400:])], "text string, n int")
+    assert table.filter(tokens.token_counter(table, file) != F.col("n")).count() == 0
+
+
 def test_best_fit_takes_the_tightest_open_sequence():
     random = np.random.default_rng(1)
     lengths = random.integers(1, 65, 500).tolist()

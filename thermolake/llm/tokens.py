@@ -39,17 +39,37 @@ class WordTokens(dict):
         self.tokenizer.no_padding()
         self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.older: dict[bytes, bytes] = {}
-        #: Whether punctuation after a word is a token of its own, so that both can be looked up.
+        self.apart: dict[str, bool] = {}
+        #: Whether punctuation after letters is a token of its own, so that both can be looked up.
         self.splits = all(self.encode("word" + mark) == self.encode("word") + self.encode(mark) for mark in (".", ",)", "!!", "*&$"))
 
     def encode(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
+    def stands_apart(self, stem: bytes) -> bool:
+        """Whether the tokenizer separates punctuation from this stem.
+
+        It does after letters and digits. Quotes, emoji or vowel signs form one run with the punctuation
+        after them, and so do letters that it first rewrites to end in such a sign.
+        """
+        if stem[-1:].isalnum():
+            return True
+        last = stem.decode()[-1]
+        if last not in self.apart:
+            normalizer, splitter = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+            plain = normalizer.normalize_str(last) if normalizer else last
+            runs = splitter.pre_tokenize_str(plain + ".") if splitter else []
+            self.apart[last] = bool(runs) and runs[-1][1] == (len(plain), len(plain) + 1)
+        return self.apart[last]
+
     def __missing__(self, word: bytes) -> bytes:
         ids = self.older.get(word)
         if ids is None:
             stem = word.rstrip(PUNCTUATION) if self.splits else word
-            ids = self[stem] + self[word[len(stem) :]] if stem and stem != word else self.encode(word.decode())
+            if stem and stem != word and self.stands_apart(stem):
+                ids = self[stem] + self[word[len(stem) :]]
+            else:
+                ids = self.encode(word.decode())
         if len(self) >= MOST_CACHED:
             self.older = dict(self)
             self.clear()
