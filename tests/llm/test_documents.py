@@ -195,6 +195,25 @@ def test_sentences_join_to_the_text(docs):
         assert "".join(spans.sentences(text)) == text
 
 
+def test_long_sentences_are_cut_alike_at_any_offset(spark):
+    """Invented words without punctuation; each document begins the shared passage at another word of its sentence."""
+    random = np.random.default_rng(3)
+
+    def prose(n):
+        return [f"w{i}" for i in random.integers(0, 10**6, n)]
+
+    for _ in range(200):
+        passage = prose(50)
+        first, second = (set(spans.sentences(" ".join(prose(n) + passage + prose(20)))) for n in random.integers(0, 40, 2))
+        assert len(first & second) >= 3
+    assert all(len(part.split()) <= spans.SENTENCE_WORDS for part in spans.sentences("a b " * 500 + " ".join(prose(500))))
+    passage = prose(61)
+    rows = [(n, " ".join(prose(30 + n) + passage + prose(25))) for n in range(12)]
+    cleaned = spans.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    left = {r.doc_id: len(set(r.text.split()) & set(passage)) for r in cleaned}
+    assert left.pop(0) == 61 and all(n < 2 * spans.SENTENCE_WORDS for n in left.values())
+
+
 def test_near_duplicates_equal_brute_force(spark, small, docs):
     sets = {i: shingle_set(t) for i, t in docs.items()}
     root = {i: i for i in sets}

@@ -9,6 +9,7 @@ within a document the earliest.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 
 import numpy as np
@@ -16,6 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from xxhash import xxh3_64_intdigest
 
 from thermolake.llm.tables import save, sized
 from thermolake.llm.words import mix, word_hashes
@@ -23,7 +25,7 @@ from thermolake.llm.words import mix, word_hashes
 #: A run has at least so many sentences and characters.
 RUN_SENTENCES = 3
 RUN_CHARACTERS = 60
-#: A longer sentence is cut after every so many words.
+#: A sentence of more words is cut into parts of at most so many.
 SENTENCE_WORDS = 12
 
 _SENTENCE_END = re.compile(r"(?<=[.!?…])(?=\s)|(?<=[。！？])|(?=\n)")
@@ -32,18 +34,57 @@ _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 2**64))
 
 
+def part_starts(plain: list[str], lengths: list[int]) -> list[int]:
+    """Places in ``plain`` where parts of sentences start; these have the given lengths, each over SENTENCE_WORDS.
+
+    Of any SENTENCE_WORDS words in a row, the one with the smallest hash starts
+    a part, the last one if several have it. So the words alone decide, and a
+    passage is cut alike wherever in a sentence it begins.
+    """
+    low = np.uint64(2**32 - 1)
+    hashes = np.fromiter(map(xxh3_64_intdigest, plain), np.uint64, len(plain))
+    least = (hashes | low) - np.arange(len(plain), dtype=np.uint64)  # of equal hashes, the last is smallest
+    width = 1
+    while width < SENTENCE_WORDS:
+        step = min(width, SENTENCE_WORDS - width)
+        least = np.minimum(least[:-step], least[step:])
+        width += step
+    ends = np.cumsum(lengths)
+    within = np.ones(len(plain), bool)
+    within[(ends[:, None] - np.arange(1, SENTENCE_WORDS)).ravel()] = False
+    starts = np.zeros(len(plain), bool)
+    starts[(low - (least[within[: len(least)]] & low)).astype(np.int64)] = True
+    starts[0] = starts[ends[:-1]] = True
+    return np.flatnonzero(starts).tolist()
+
+
 def sentences(text: str) -> list[str]:
     """Consecutive parts of a text that join to the whole text."""
-    parts: list[str] = []
+    whole: list[str] = []
     for part in _SENTENCE_END.split(text):
-        if parts and (not part or part.isspace()):
-            parts[-1] += part
-        elif part.count(" ") < SENTENCE_WORDS:
-            parts.append(part)
+        if whole and (not part or part.isspace()):
+            whole[-1] += part
         else:
-            tokens = _WORD.findall(part)
-            parts += ["".join(tokens[i : i + SENTENCE_WORDS]) for i in range(0, len(tokens), SENTENCE_WORDS)]
-    return parts
+            whole.append(part)
+    plain: list[str] = []
+    lengths: dict[int, int] = {}
+    for i, part in enumerate(whole):
+        if len(part) > 2 * SENTENCE_WORDS and len(tokens := part.lower().split()) > SENTENCE_WORDS:
+            plain += tokens
+            lengths[i] = len(tokens)
+    if not lengths:
+        return whole
+    starts = part_starts(plain, list(lengths.values()))
+    words = [word for i in lengths for word in _WORD.findall(whole[i])]
+    pieces = ["".join(words[a:b]) for a, b in zip(starts, [*starts[1:], len(words)])]
+    parts: list[str] = []
+    done = used = words_used = 0
+    for i, length in lengths.items():
+        words_used += length
+        end = bisect_left(starts, words_used)
+        parts += whole[done:i] + pieces[used:end]
+        done, used = i + 1, end
+    return parts + whole[done:]
 
 
 def sentence_runs(parts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
