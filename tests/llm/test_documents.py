@@ -291,6 +291,18 @@ def test_language_model_of_odd_rows(odd_docs, nothing):
     assert language_model.score(nothing, F.lit(True)).count() == 0
 
 
+def test_language_model_keeps_large_counts(spark):
+    """Invented tokens; three of four begin with b, the others with a."""
+    rows = spark.range(300_000, numPartitions=4).select(
+        F.concat(F.when(F.col("id") % 4 == 0, "a").otherwise("b"), F.hex("id")).cast("binary").alias("token")
+    )
+    table, _ = language_model.fit(rows)
+    symbols = rows.agg(F.sum(F.octet_length("token") + 1)).first()[0]
+    assert table.sum() == symbols * 8 * len(language_model.ORDERS)
+    seventh = language_model.spell([b"b"]).slots[0, 6]
+    assert abs(language_model.table_odds(table)[seventh] - np.log(3)) < 0.01
+
+
 def test_spellings_never_exceed_a_distribution():
     """All words of one or two letters are different outcomes, so their chances add up to at most 1."""
     spelled = [bytes([a]) for a in range(97, 123)] + [bytes([a, b]) for a in range(97, 123) for b in range(97, 123)] + [b""]
