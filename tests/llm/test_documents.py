@@ -6,6 +6,7 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -303,6 +304,18 @@ def test_language_model_keeps_large_counts(spark):
     assert abs(language_model.table_odds(table)[seventh] - np.log(3)) < 0.01
 
 
+def test_frequent_tokens_are_chosen_in_parallel(spark):
+    def note_task(batches):
+        for rows in batches:
+            yield rows.assign(chance=float(TaskContext.get().partitionId()))
+
+    rows = spark.range(0, 400, numPartitions=4).selectExpr("id * 7919 % 400 AS hash", "id + 1 AS n")
+    noted = rows.mapInPandas(note_task, "hash long, n long, chance double")
+    hashes, counts, tasks = language_model.most_frequent(noted)
+    assert hashes.tolist() == list(range(400)) and ((counts - 1) * 7919 % 400 == hashes).all()
+    assert set(tasks) == {0, 1, 2, 3}
+
+
 def test_spellings_never_exceed_a_distribution():
     """All words of one or two letters are different outcomes, so their chances add up to at most 1."""
     spelled = [bytes([a]) for a in range(97, 123)] + [bytes([a, b]) for a in range(97, 123) for b in range(97, 123)] + [b""]
