@@ -12,7 +12,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from thermolake.llm import embeddings, language_model, mixing, near_duplicates, packing, quality, sharding, spans, tokens
+from thermolake.llm import (
+    centroids, embeddings, language_model, mixing, near_duplicates, packing, perplexity, quality, sharding, spans, tokens,
+)
 from thermolake.sources.tables import read_table
 
 #: Documents scoring at least this are of good quality.
@@ -104,3 +106,15 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Link embeddings of equal labels with a cosine of at least 0.98; one of each group is kept."""
     return embeddings.near_duplicates(read_table(spark, folder, "embeddings"))
+
+
+def perplexity_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Measure every document's text and keep those whose perplexity is usual for their language."""
+    return perplexity.judge(documents(spark, folder))
+
+
+def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Cluster all embeddings around 16 centroids in three rounds, with a checksum of each final centroid."""
+    clusters = centroids.cluster(read_table(spark, folder, "embeddings"))
+    checksum = F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256)
+    return clusters.withColumn("centroid_sha256", checksum).drop("centroid")
