@@ -158,3 +158,15 @@ def test_tiny_exponents_round_to_zero_at_once(spark):
 
     row = spark.sql(f"SELECT {sql_text.numeric_text('x', 'decimal(28,15)')} AS y FROM VALUES ('1e-1000000000') t(x)").first()
     assert row.y == 0
+
+
+def test_bare_numbers_keep_every_digit(spark):
+    """Made-up messages with numbers that are not exact as doubles, beside forms that need stripping."""
+    written = ["1234567890123.123456789012345e0", "1.5E+3", "-0e5", "1e-400", "12e12", "1e13", "4.9e-16", "5.25", "[1e5]", "true"]
+    texts = [json.dumps({"home": "h", "timestamp": " 2024-01-01T00:00:00Z", **{m: " 1 " for m in MEASURES}}) for _ in written]
+    texts = [t.replace('"air_salon": " 1 "', f'"air_salon": {w}') for t, w in zip(texts, written)]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts + [f"\t{texts[0]}\r"])], "i int, value string")
+    for r in tag_messages(df).orderBy("i").collect():
+        reason, home, ts, values = model.tag(r.value)
+        assert (r.reason, r.home, r.ts) == (reason, home, ts)
+        assert reason or [r[m] for m in MEASURES] == values

@@ -3,7 +3,8 @@
 Means are taken over exact decimals (Spark's decimal ``avg`` keeps four extra
 digits) and rounded half away from zero before turning into doubles.
 Correlations use Spark's numerically stable online moments over doubles and
-return null for fewer than two pairs or a constant side.
+return null for fewer than two pairs or a constant side. Pass them values from
+``operators.centring``, whose doubles keep small differences.
 """
 
 from __future__ import annotations
@@ -24,9 +25,8 @@ def both(x: Column, y: Column) -> Column:
 def pearson(x: Column, y: Column) -> Column:
     """Population Pearson correlation over rows where both are non-null; null if undefined.
 
-    Works on doubles: the constant test compares the extremes of each side,
-    which is exact for values of up to 15 significant digits and keeps the
-    aggregation buffers primitive.
+    Works on doubles, which keeps the aggregation buffers primitive. A side is
+    constant if its extremes are equal.
     """
     ok = both(x, y)
     xd, yd = F.when(ok, x.cast("double")), F.when(ok, y.cast("double"))

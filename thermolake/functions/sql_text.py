@@ -10,7 +10,7 @@ helpers.
 
 from __future__ import annotations
 
-from thermolake.functions.messages import FIELDS_SCHEMA, JSON_OPTIONS
+from thermolake.functions.messages import BARE_NUMBER, FIELDS_SCHEMA, JSON_OPTIONS
 from thermolake.functions.numbers import NUMBER_PATTERN
 from thermolake.functions.text import WHITESPACE
 from thermolake.functions.timestamps import TIMESTAMP_PATTERN
@@ -34,6 +34,9 @@ def literal(text: str) -> str:
 WS = literal(WHITESPACE)
 TS_PATTERN = literal(TIMESTAMP_PATTERN)
 NUM_PATTERN = literal(NUMBER_PATTERN)
+#: The usual forms of numbers and times, a part of what the rules accept.
+PLAIN_NUMBER = literal(r"^-?[0-9]{1,12}([.][0-9]{1,15})?$")
+PLAIN_TIME = literal("^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$")
 OPTIONS = "map(" + ", ".join(f"{literal(k)}, {literal(v)}" for k, v in JSON_OPTIONS.items()) + ")"
 SCHEMA = literal(FIELDS_SCHEMA)
 
@@ -50,26 +53,53 @@ def is_blank(x: str) -> str:
     return f"({x} IS NULL OR {strip(x)} = '')"
 
 
-def decode(x: str) -> str:
-    s = strip(x)
-    return (
-        f"CASE WHEN startswith({s}, '{{') AND json_array_length(concat('[', {s}, ']')) = 1 "
-        f"THEN from_json(concat('{{\"k\":', {s}, '}}'), {SCHEMA}, {OPTIONS}).k END"
-    )
+def strip_object(x: str) -> str:
+    """Stripped text; one that starts and ends as a JSON object needs no stripping."""
+    return f"CASE WHEN startswith({x}, '{{') AND endswith({x}, '}}') THEN {x} ELSE {strip(x)} END"
+
+
+def parse_fields(s: str) -> str:
+    """The known fields of a stripped text as variants."""
+    return f"from_json(concat('{{\"k\":', {s}, '}}'), {SCHEMA}, {OPTIONS}).k"
+
+
+def decode_stripped(s: str) -> str:
+    """The known fields of a stripped text, or null unless it is exactly one JSON object."""
+    return f"CASE WHEN startswith({s}, '{{') AND json_array_length(concat('[', {s}, ']')) = 1 THEN {parse_fields(s)} END"
+
+
+def quote_numbers(s: str) -> str:
+    """JSON text with every number as a string that starts with ``#``, so that parsing keeps it as written."""
+    return f"regexp_replace({s}, {literal(BARE_NUMBER)}, '$1\"#$2\"')"
 
 
 def reading_time(x: str) -> str:
+    """The instant a text names; the usual form is read without taking it apart."""
     s = strip(x)
     parts = [f"regexp_extract({s}, {TS_PATTERN}, {i})" for i in (1, 2, 3)]
     wall = f"concat({parts[0]}, ' ', {parts[1]}, substring({parts[2]}, 1, 7))"
-    return f"CASE WHEN {s} RLIKE {TS_PATTERN} THEN try_cast({wall} AS timestamp_ntz) END"
+    return (
+        f"CASE WHEN {x} RLIKE {PLAIN_TIME} THEN try_cast({x} AS timestamp_ntz) "
+        f"WHEN {s} RLIKE {TS_PATTERN} THEN try_cast({wall} AS timestamp_ntz) END"
+    )
+
+
+def written_number(s: str, dtype: str) -> str:
+    """Decimal value of a number's text.
+
+    A decimal of a number with a huge negative exponent takes minutes to build, and rounds to 0.
+    """
+    tiny = f"abs(try_cast({s} AS double)) < 1e-16"
+    return f"CASE WHEN {tiny} THEN CAST(0 AS {dtype}) ELSE try_cast({s} AS {dtype}) END"
 
 
 def numeric_text(x: str, dtype: str) -> str:
+    """Value of a text under the numeric rule; the usual form needs no stripping and no guard."""
     s = strip(x)
-    # A decimal of a number with a huge negative exponent takes minutes to build, and rounds to 0.
-    tiny = f"abs(try_cast({s} AS double)) < 1e-16"
-    return f"CASE WHEN {s} RLIKE {NUM_PATTERN} THEN CASE WHEN {tiny} THEN CAST(0 AS {dtype}) ELSE try_cast({s} AS {dtype}) END END"
+    return (
+        f"CASE WHEN {x} RLIKE {PLAIN_NUMBER} THEN try_cast({x} AS {dtype}) "
+        f"WHEN {s} RLIKE {NUM_PATTERN} THEN {written_number(s, dtype)} END"
+    )
 
 
 def missing(kind: str, text: str) -> str:

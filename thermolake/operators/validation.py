@@ -35,21 +35,26 @@ def tag_messages(df: DataFrame, value: str = "value", dtype: str = DEC_TEXT) ->
     are null when the message cannot supply them. Measures hold their exact
     value under the numeric rule, or null. Extra fields are ignored.
 
-    The work is staged in projections (parse; field types and texts; values;
-    outcome) so that each expression is evaluated once per message, and the
+    The work is staged in projections (strip; parse; field types and texts;
+    values; outcome) so that each expression is evaluated once per message, and the
     stages are SQL text so that building the plan takes a few calls.
     """
     keep = [sql.name(c) for c in df.columns]
     fields = [HOME, TS] + MEASURES
     v = sql.name(value)
-    parsed = df.selectExpr(*keep, f"{sql.decode(v)} AS __b", f"{sql.is_blank(v)} AS __blank")
+    stripped = df.selectExpr(*keep, f"{sql.strip_object(v)} AS __s")
+    parsed = stripped.selectExpr(*keep, "__s", f"{sql.decode_stripped('__s')} AS __b", "(__s IS NULL OR __s = '') AS __blank")
     typed = parsed.selectExpr(
         *keep,
+        "__s",
         "__blank",
         "__b IS NULL AS __bad_json",
         *[f"schema_of_variant(__b.{sql.name(f)}) AS __k_{f}" for f in fields],
         *[f"CAST(__b.{sql.name(f)} AS STRING) AS __t_{f}" for f in fields],
     )
+    # Variants hold numbers with an exponent as doubles. Only messages with such a number are parsed again, as written.
+    inexact = " OR ".join(f"__k_{m} = 'DOUBLE'" for m in MEASURES)
+    typed = typed.selectExpr("*", f"CASE WHEN {inexact} THEN {sql.parse_fields(sql.quote_numbers('__s'))} END AS __w")
     no_measure = " OR ".join(sql.missing(f"__k_{m}", f"__t_{m}") for m in MEASURES)
     valued = typed.selectExpr(
         *keep,
@@ -62,6 +67,7 @@ def tag_messages(df: DataFrame, value: str = "value", dtype: str = DEC_TEXT) ->
         f"({no_measure}) AS __no_measure",
         *[
             f"CASE WHEN __k_{m} = 'STRING' THEN {sql.numeric_text(f'__t_{m}', dtype)} "
+            f"WHEN __k_{m} = 'DOUBLE' THEN {sql.written_number(f'substring(CAST(__w.{m} AS STRING), 2)', dtype)} "
             f"WHEN {sql.is_number(f'__k_{m}')} THEN try_cast(__t_{m} AS {dtype}) END AS {m}"
             for m in MEASURES
         ],
