@@ -10,7 +10,7 @@ import pytest
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 sys.path.insert(0, os.path.dirname(os.path.abspath(__file__)))
 
-TABLES = ["sensor_data", "topic_messages", "raw_lines", "source_rows", "events"]
+TABLES = ["sensor_data", "topic_messages", "raw_lines", "source_rows", "landed_files", "events"]
 
 
 @pytest.fixture(scope="session")

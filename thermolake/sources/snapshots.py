@@ -26,6 +26,11 @@ def latest_version(spark: SparkSession, root: str) -> int | None:
     return versions[-1] if versions else None
 
 
+def complete_versions(spark: SparkSession, root: str) -> list[str]:
+    """Folders of all complete versions, oldest first, for tables whose versions add to each other."""
+    return [version_path(root, version) for version in _versions(spark, root)]
+
+
 def version_path(root: str, version: int) -> str:
     return f"{root}/v={version:012d}"
 
