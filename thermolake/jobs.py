@@ -11,14 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thermolake.operators import cleaning, ranking
-from thermolake.plans import approximate, diagnostics, profiles, quality, reports
+from thermolake.plans import approximate, diagnostics, forecast, history, profiles, quality, reconcile, regular, reports
+from thermolake.plans.backfill import backfill, screen
 from thermolake.plans.report import report_lines as format_report
 from thermolake.plans.report import write_report
 from thermolake.schema import HOME, OUTCOMES
 from thermolake.session import fresh_dir
 from thermolake.sources import clean_zone, raw_zone, snapshots, topic, warehouse
 from thermolake.sources.tables import read_table
-from thermolake.streaming import landing
+from thermolake.streaming import lag, landing, text_landing
 from thermolake.streaming.upsert import TopicCleaner, run_late_alerts, run_outcome_counts
 
 
@@ -168,6 +169,21 @@ def implausible_readings(spark: SparkSession, folder: str) -> DataFrame:
     return profiles.implausible_readings(_readings(spark, folder))
 
 
+def hourly_peaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Per home and clock hour: readings and peak living-room CO2."""
+    return profiles.hourly_peaks(_readings(spark, folder))
+
+
+def regular_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per home and quarter hour, with gaps of up to an hour filled."""
+    return regular.regular_readings(_readings(spark, folder))
+
+
+def office_heat_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Office temperature of each home's newest fifth of readings, forecast an hour ahead."""
+    return forecast.heat_forecast(_readings(spark, folder))
+
+
 def cadence_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """Gaps longer than 15 minutes between consecutive readings of a home."""
     return quality.cadence_gaps(_readings(spark, folder))
@@ -223,6 +239,21 @@ def clean_topic_readings(spark: SparkSession, folder: str) -> DataFrame:
     return cleaning.clean_messages(_topic(spark, folder))
 
 
+def reading_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of each reading of the topic, with the time it was current."""
+    return history.reading_history(_topic(spark, folder))
+
+
+def salvage_partial_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """Readings of the raw zone, including those in which only some measures are good."""
+    return cleaning.salvage_raw_lines(_raw(spark, folder))
+
+
+def reconcile_landing(spark: SparkSession, folder: str) -> DataFrame:
+    """Per partition, messages that landed files miss or repeat, and files that hold too few or too many."""
+    return reconcile.reconcile_landing(_topic(spark, folder), read_table(spark, folder, "landed_files"))
+
+
 def parse_messages(spark: SparkSession, folder: str) -> DataFrame:
     """The known fields of every message that is one strict JSON object, as text."""
     return cleaning.parse_messages(_topic(spark, folder))
@@ -343,6 +374,30 @@ def land_topic_stream(spark: SparkSession, folder: str) -> DataFrame:
     return landing.read_landed(spark, f"{work}/raw")
 
 
+def land_text_zone(spark: SparkSession, folder: str) -> DataFrame:
+    """Land the topic as text files, one message per line, and clean the readings from these files."""
+    work = fresh_dir(spark, "land_text_zone")
+    text_landing.land_text(_topic_stream(spark, folder), f"{work}/raw", f"{work}/checkpoint")
+    return cleaning.clean_raw_lines(text_landing.read_text_landing(spark, f"{work}/raw"))
+
+
+def stream_landing_lag(spark: SparkSession, folder: str) -> DataFrame:
+    """How far landed messages trail published ones at every commit, from streams of both."""
+    files = spark.readStream.schema(lag.FILE_SCHEMA).option("pathGlobFilter", "landed_files.parquet").parquet(folder)
+    follower = lag.LandingLag(fresh_dir(spark, "stream_landing_lag"))
+    follower.run(_topic_stream(spark, folder), files)
+    return follower.table(spark)
+
+
+def backfill_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """Fill holes of the readings table from backup loggers, as a new version beside a table of quarantined values."""
+    work = fresh_dir(spark, "backfill_readings")
+    usable, quarantined = screen(read_table(spark, folder, "logger_readings"))
+    quarantined.write.parquet(f"{work}/quarantine")
+    snapshots.write_version(backfill(_readings(spark, folder), usable), f"{work}/table", 1)
+    return snapshots.read_latest(spark, f"{work}/table")
+
+
 def compact_raw_zone(spark: SparkSession, folder: str) -> DataFrame:
     """Rewrite the finished raw files into few large files per partition."""
     work = fresh_dir(spark, "compact_raw_zone")

@@ -42,6 +42,21 @@ def clean_raw_lines(lines: DataFrame, dtype: str = DEC_TEXT) -> DataFrame:
     return _readings(keep_last(valid, [HOME, "ts"], RAW_ARRIVAL))
 
 
+def salvage_raw_lines(lines: DataFrame, dtype: str = DEC_TEXT) -> DataFrame:
+    """Readings of the raw zone, keeping those in which only some measures are bad.
+
+    A key with a valid line gives the reading that ``clean_raw_lines`` gives,
+    with ``complete`` true. Any other key gives its last line that names a home
+    and time and has a measure left; bad measures are null, and lines are not
+    combined.
+    """
+    some = F.coalesce(*MEASURES).isNotNull()
+    partial = F.col("reason").isin("missing_measure", "non_numeric") & some
+    usable = tag_raw_lines(lines, dtype).filter(F.col("reason").isNull() | partial).withColumn("complete", F.col("reason").isNull())
+    last = keep_last(usable, [HOME, "ts"], ["complete", *RAW_ARRIVAL])
+    return last.select(HOME, F.col("ts").alias(TS), *MEASURES, "complete")
+
+
 def clean_messages(messages: DataFrame, arrival: list[str] | None = None, dtype: str = DEC_TEXT) -> DataFrame:
     """Unique valid readings of topic messages; the last (partition, offset) of a key wins."""
     arrival = arrival or TOPIC_ARRIVAL
