@@ -1,7 +1,7 @@
 """Token ids and counts of whole texts by a word tokenizer.
 
-For a tokenizer that drops white space and never joins words across it, the
-tokens of a text are the tokens of its words one after another. So each word
+For a tokenizer that drops white space, never joins words across it and treats
+capitals as small letters, the tokens of a text are the tokens of its words one after another. So each word
 is encoded once and then looked up. Texts that hold one of the tokenizer's
 added tokens go through the tokenizer as a whole, since such tokens are found
 before words are.
@@ -20,13 +20,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from tokenizers import Tokenizer
 
-from thermolake.llm.words import words
-
 #: Words that a task's counter or cache holds before it is thinned.
 MOST_CACHED = 250_000
 PUNCTUATION = b"!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
 
 
+def words(text: str | None) -> list[bytes]:
+    """Words of a text, in order; those of ASCII characters alone are in lower case.
+
+    Others stay as written, since a capital can join a combining mark in another way than its small letter.
+    """
+    if not text:
+        return []
+    if text.isascii():
+        return text.encode().lower().split()
+    return [word.lower() if word.isascii() else word for word in text.encode().split()]
+
+
 class WordTokens(dict):
     """Token ids of words as little-endian unsigned 32-bit integers, encoded when first asked for.
 
