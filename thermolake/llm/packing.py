@@ -8,6 +8,7 @@ remaining room finds that sequence.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,6 +21,8 @@ from thermolake.llm.tokens import word_tokens
 
 #: Tokens that a task packs at a time; bounds its memory.
 BLOCK_TOKENS = 8_388_608
+#: Copies of a document that a block puts into different sequences.
+MOST_APART = 8
 
 
 class OpenSequences:
@@ -57,15 +60,30 @@ class OpenSequences:
         return sequence, room
 
 
-def best_fit(lengths: list[int], size: int) -> tuple[list[int], list[int]]:
-    """Sequence and offset of every piece; ``lengths`` are at most ``size``."""
+def best_fit(lengths: list[int], size: int, owners: list | None = None) -> tuple[list[int], list[int]]:
+    """Sequence and offset of every piece; ``lengths`` are at most ``size``.
+
+    Pieces with the same owner get different sequences, so that copies of a
+    document don't follow each other. Owners of None or of more than
+    MOST_APART pieces are not kept apart.
+    """
     sequences, offsets = [0] * len(lengths), [0] * len(lengths)
     opened, rooms = 0, OpenSequences(size)
+    shared = Counter(owner for owner, length in zip(owners or [], lengths) if length < size and owner is not None)
+    used: dict = {owner: [] for owner, pieces in shared.items() if 1 < pieces <= MOST_APART}
     for i in sorted(range(len(lengths)), key=lambda i: -lengths[i]):
-        found = rooms.take(lengths[i])
+        taken = used.get(owners[i]) if used else None
+        found, passed = rooms.take(lengths[i]), []
+        while taken and found and found[0] in taken:
+            passed.append(found)
+            found = rooms.take(lengths[i])
+        for sequence, room in passed:
+            rooms.add(sequence, room)
         if found is None:
             found, opened = (opened, size), opened + 1
         sequences[i], room = found
+        if taken is not None:
+            taken.append(sequences[i])
         offsets[i] = size - room
         if room > lengths[i]:
             rooms.add(sequences[i], room - lengths[i])
@@ -83,7 +101,8 @@ def pack(
     ``start`` (tokens of the document before it), ``length``, ``tokens``
     (little-endian unsigned 32-bit ids), ``doc_tokens``, ``sequence_id`` and
     ``offset``. Every task packs its own documents in blocks, so nothing is
-    shuffled; only the last sequences of a block are left part empty.
+    shuffled; only the last sequences of a block are left part empty. Rows that
+    share a key are put into different sequences, up to MOST_APART in a block.
     """
     with open(tokenizer_file, encoding="utf-8") as f:
         shared = docs.sparkSession.sparkContext.broadcast(f.read())
@@ -98,7 +117,7 @@ def pack(
         ]
         docs_, starts, tokens, totals = map(list, zip(*pieces))
         lengths = [len(ids) // 4 for ids in tokens]
-        sequences, offsets = best_fit(lengths, sequence_tokens)
+        sequences, offsets = best_fit(lengths, sequence_tokens, docs_)
         columns = {
             key: pa.array(docs_, kind), "start": starts, "length": lengths, "tokens": pa.array(tokens, pa.binary()),
             "doc_tokens": totals, "sequence_id": [first + s for s in sequences], "offset": offsets,
