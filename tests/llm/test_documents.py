@@ -155,6 +155,25 @@ def test_punctuation_after_any_character_equals_the_library(spark):
     assert table.filter(tokens.token_counter(table, file) != F.col("n")).count() == 0
 
 
+def test_capitals_with_combining_marks_equal_the_library():
+    library = Tokenizer.from_file(queries.word_tokenizer())
+    encoder = tokens.WordTokens(library.to_str())
+    marks = [chr(c) for c in [*range(0x300, 0x340), 0x345, 0x1AB0, 0x20D0]]
+    texts = [f"a {letter}{mark}x {letter}{mark}{end}" for letter in "ABCDEFGHIJKLMNOPQRSTUVWXYZabyz" for mark in marks for end in ("", ".", "Word")]
+    texts += ["\u0130STANBUL", "STRASSE \u1e9e", "\u212a \u212b", "\u03a3\u0391\u03a3 "]
+    for text in texts:
+        assert np.frombuffer(encoder.text_ids(text), "<u4").tolist() == library.encode(text, add_special_tokens=False).ids, ascii(text)
+
+
+def test_copies_get_different_sequences():
+    lengths, owners = [5, 5, 3, 3, 3, 2, 2, 10, 4], ["a", "a", "b", "b", "b", "c", "c", "d", "d"]
+    sequences, offsets = packing.best_fit(lengths, 10, owners)
+    assert all(len({s for s, o in zip(sequences, owners) if o == owner}) == owners.count(owner) for owner in "abcd")
+    places = sorted((s, o, n) for s, o, n in zip(sequences, offsets, lengths))
+    assert all(o == (0 if i == 0 or places[i - 1][0] != s else sum(places[i - 1][1:])) for i, (s, o, _) in enumerate(places))
+    assert packing.best_fit([1] * 20, 10, [None] * 20)[0] == packing.best_fit([1] * 20, 10, ["x"] * 20)[0]
+
+
 def test_best_fit_takes_the_tightest_open_sequence():
     random = np.random.default_rng(1)
     lengths = random.integers(1, 65, 500).tolist()

@@ -126,10 +126,12 @@ def mix(
     units = save(docs.select(F.col(source).alias("source"), word_count(text).alias("size"), hashed.alias("hash")), "mix-units")
     sizes = units.groupBy("source").agg(F.sum("size").alias("source_size"))
     cuts = hash_thresholds(units, source_targets(sizes, weights, share, max_repeats)).withColumnRenamed("source", "_source")
-    times = F.col("copies") + (hashed < F.col("below")).cast("long")
-    kept = [c for c in docs.columns if c not in added]
-    return (
-        docs.select(*kept, word_count(text).alias("size"))
-        .join(sized(cuts), F.col(source).eqNullSafe(F.col("_source")))
-        .select(*kept, "size", "source_size", "target", times.alias("times"))
+    # The caller's columns travel in one, so that their names can't clash with those used here.
+    rows = docs.select(
+        F.struct(*[c for c in docs.columns if c not in added]).alias("row"), F.col(source).alias("of"),
+        hashed.alias("hash"), word_count(text).alias("size"),
+    )
+    times = F.col("copies") + (F.col("hash") < F.col("below")).cast("long")
+    return rows.join(sized(cuts), F.col("of").eqNullSafe(F.col("_source"))).select(
+        "row.*", "size", "source_size", "target", times.alias("times")
     )
