@@ -147,11 +147,14 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
         runs.join(sized(shared), "run").filter("k > first").groupBy("k").agg(F.collect_set("run").alias("_runs"))
     )
 
-    @pandas_udf("text string, removed int")
+    # Spark evaluates a deterministic function again for every filter on its result.
     def clean(texts: pd.Series, repeated: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([without_repeats(t, r) for t, r in zip(texts, repeated)], columns=["text", "removed"])
 
+    cleaned = pandas_udf(clean, "text string, removed int").asNondeterministic()
     names = [c for c in docs.columns if c != "removed_sentences"]
-    joined = docs.select(*names).join(later, F.col(key) == F.col("k"), "left").withColumn("_clean", clean(F.col(text), "_runs"))
-    columns: list[Column] = [F.col("_clean.text").alias(c) if c == text else F.col(c) for c in names]
-    return joined.select(*columns, F.col("_clean.removed").alias("removed_sentences"))
+    # The caller's columns travel in one, so that their names can't clash with those used here.
+    rows = docs.select(F.col(key).alias("id"), F.col(text).alias("text"), F.struct(*[c for c in names if c != text]).alias("row"))
+    joined = rows.join(later, F.col("id") == F.col("k"), "left").select("row", cleaned("text", "_runs").alias("clean"))
+    columns: list[Column] = [F.col("clean.text").alias(c) if c == text else F.col("row")[c].alias(c) for c in names]
+    return joined.select(*columns, F.col("clean.removed").alias("removed_sentences"))
