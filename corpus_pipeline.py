@@ -15,10 +15,9 @@ from thermolake.llm import mixing, near_duplicates, packing, spans
 from thermolake.llm.queries import GOOD, documents, score_quality, word_tokenizer
 from thermolake.llm.tables import save, sized
 
-
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality classifier rejects."""
-    return docs.withColumn("_score", score_quality(spark, docs, sf_dir)).filter(F.col("_score") >= GOOD).drop("_score")
+    return docs.filter(score_quality(spark, docs, sf_dir) >= GOOD)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -29,16 +28,19 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove passages that earlier documents hold; documents of which nothing is left go."""
-    cleaned = spans.remove_repeats(docs)
+    rest = F.struct(*[c for c in docs.columns if c not in ("doc_id", "text")]).alias("rest")
+    cleaned = spans.remove_repeats(docs.select("doc_id", "text", rest))
     left = cleaned.filter((F.col("removed_sentences") == 0) | (F.trim("text") != ""))
-    changed = F.when(F.col("removed_sentences") > 0, F.char_length("text").cast("long")).otherwise(F.col("n_chars"))
-    return left.withColumn("n_chars", changed).select(*docs.columns)
+    changed = F.when(F.col("removed_sentences") > 0, F.char_length("text").cast("long")).otherwise(F.col("rest.n_chars"))
+    return left.select("doc_id", "text", "rest.*", changed.alias("_n_chars")).select(
+        *[F.col("_n_chars").alias(c) if c == "n_chars" else F.col(c) for c in docs.columns]
+    )
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or drop documents so that every source comes near its target share."""
-    taken = mixing.mix(docs).filter("times > 0")
-    return taken.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("times").cast("int")))).select(*docs.columns)
+    mixed = mixing.mix(docs.select("doc_id", "text", "source", F.struct("*").alias("row"))).filter("times > 0")
+    return mixed.select(F.inline(F.array_repeat("row", F.col("times").cast("int"))))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
