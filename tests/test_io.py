@@ -14,6 +14,7 @@ from thermolake.operators import cleaning
 from thermolake.plans.incremental import IncrementalCleaner
 from thermolake.schema import MEASURES
 from thermolake.sources import clean_zone, raw_zone, topic, warehouse
+from thermolake.sources.files import write_text
 from thermolake.sources.tables import read_table
 
 
@@ -191,3 +192,18 @@ def test_export_files_keep_their_order_and_columns(spark, scratch):
     assert [int(r.id) for r in rows] == list(range(4000))
     topic.publish(clean_zone.read_csv_export(spark, f"{scratch}/export"), f"{scratch}/topic", order="row_order")
     assert set(json.loads(spark.read.parquet(f"{scratch}/topic").first().value)) == {"id", "extra"}
+
+
+def test_published_export_keeps_every_field_as_it_is(spark, scratch):
+    """Made-up export rows with empty, missing and padded fields, quotes, commas and line breaks."""
+    fields = [("", "a"), (None, "b"), (" p ", 'q"x'), ("é\nz", "c,d"), ("x\r\ny", "\\"), ("z", ""), ("z", None), ("z", None)]
+
+    def cell(text: str | None) -> str:
+        return "" if text is None else '"' + text.replace('"', '""') + '"'
+
+    text = "\n".join(["home,note", *[f"{cell(a)},{cell(b)}" for a, b in fields]]) + "\n"
+    write_text(spark, f"{scratch}/export/part-0.csv", text)
+    assert topic.publish_export(spark, f"{scratch}/export", f"{scratch}/topic", partitions=2) == len(fields)
+    sent = spark.read.parquet(f"{scratch}/topic").orderBy("offset").collect()
+    assert [tuple(json.loads(r.value).values()) for r in sent] == fields
+    assert {r.key for r in sent} == {None}

@@ -136,6 +136,32 @@ def test_text_landing_keeps_order_and_meaning_over_restarts(spark, scratch):
     assert rows(text_landing.read_text_landing(spark, f"{scratch}/zone").select("partition", "line")) == lines
 
 
+def test_compaction_switches_at_once_and_takes_in_later_batches(spark, scratch, monkeypatch):
+    zone = f"{scratch}/zone"
+
+    def land(batch: int) -> None:
+        sent = [(i % 2, 100 * batch + i, f"line {i} of {batch}") for i in range(30)]
+        text_landing.write_batch(spark.createDataFrame(sent, "partition int, offset long, value string"), batch, zone, 7)
+
+    def arrived() -> dict[int, list[str]]:
+        lines = text_landing.read_text_landing(spark, zone).orderBy("partition", "file_name", "line_no").collect()
+        return {part: [r.line for r in lines if r.partition == part] for part in (0, 1)}
+
+    def expected(batches: int) -> dict[int, list[str]]:
+        return {part: [f"line {i} of {b}" for b in range(batches) for i in range(part, 30, 2)] for part in (0, 1)}
+
+    land(0), land(1)
+    assert text_landing.compact_text_landing(spark, zone) == 1 and arrived() == expected(2)
+    land(2)
+    assert arrived() == expected(3)
+    with monkeypatch.context() as m:  # a stop before the new version is complete
+        m.setattr(text_landing.snapshots, "_versions", lambda spark, root: [1])
+        text_landing.compact_text_landing(spark, zone)
+        assert arrived() == expected(3)
+    assert text_landing.compact_text_landing(spark, zone) in (2, None) and arrived() == expected(3)
+    assert text_landing.compact_text_landing(spark, zone) is None
+
+
 def test_nothing_landed(spark, scratch):
     with pytest.raises(EmptyRawZone):
         text_landing.read_text_landing(spark, f"{scratch}/zone")

@@ -360,13 +360,6 @@ def merge_new_readings(spark: SparkSession, folder: str) -> DataFrame:
     return snapshots.read_latest(spark, f"{work}/table")
 
 
-def publish_source_csv(spark: SparkSession, folder: str) -> DataFrame:
-    """Publish every export row as one JSON message to a message folder, and read the messages back."""
-    work = fresh_dir(spark, "publish_source_csv")
-    topic.publish(_source(spark, folder), f"{work}/topic", order="line_no")
-    return spark.read.parquet(f"{work}/topic").select("partition", "offset", "value")
-
-
 def land_topic_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Drain the topic into the raw zone with a checkpointed stream and return the landed rows."""
     work = fresh_dir(spark, "land_topic_stream")

@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from thermolake.operators.cleaning import clean_messages
 from thermolake.plans.report import report_lines, write_report
-from thermolake.sources.clean_zone import read_csv_export, write_clean_csv
-from thermolake.sources.topic import publish, subscribe
+from thermolake.sources.clean_zone import write_clean_csv
+from thermolake.sources.topic import publish_export, subscribe
 from thermolake.sources.warehouse import load_clean_zone
 from thermolake.streaming.landing import land, read_landed
 
@@ -41,8 +41,7 @@ def run_chain(
     spark: SparkSession, csv_path: str, work: str, table: str = "sensor_data", partitions: int = 12
 ) -> ChainResult:
     """Run every stage over the export at ``csv_path``, keeping all state under ``work``."""
-    rows = read_csv_export(spark, csv_path)
-    sent = publish(rows, f"{work}/topic", order="row_order", partitions=partitions)
+    sent = publish_export(spark, csv_path, f"{work}/topic", partitions=partitions)
     land(subscribe(spark, f"{work}/topic"), f"{work}/raw", f"{work}/checkpoints/landing")
     landed = read_landed(spark, f"{work}/raw")
     arrived = landed.count()

@@ -72,7 +72,8 @@ def read_clean_csv(spark: SparkSession, path: str) -> DataFrame:
 def read_csv_export(spark: SparkSession, path: str) -> DataFrame:
     """Read a headed CSV export with every field as text, keeping the file order.
 
-    Quoted fields may hold commas, quotes and line breaks. ``row_order`` rises
+    Quoted fields may hold commas, quotes and line breaks. ``""`` is an empty
+    text, and a field without anything is null. ``row_order`` rises
     from row to row and from file to file in order of their names; each file is
     read by one task, and files are read side by side.
     """
@@ -82,6 +83,7 @@ def read_csv_export(spark: SparkSession, path: str) -> DataFrame:
         .option("multiLine", "true")
         .option("escape", '"')
         .option("encoding", "UTF-8")
+        .option("nullValue", "\0")  # the default would read "" as null
         .csv(path)
     )
     names = sorted(unquote(file.rsplit("/", 1)[-1]) for file in df.inputFiles())

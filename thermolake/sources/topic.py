@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from thermolake.sources.clean_zone import read_csv_export
 from thermolake.sources.files import exists
 
 MESSAGE_SCHEMA = (
@@ -65,6 +66,11 @@ def publish(
     return int(sent.get["messages"])
 
 
+def publish_export(spark: SparkSession, csv_path: str, topic_path: str, **options) -> int:
+    """Publish every row of a headed CSV export in file order, its fields as they are; returns the number of messages sent."""
+    return publish(read_csv_export(spark, csv_path), topic_path, order="row_order", **options)
+
+
 def subscribe(
     spark: SparkSession,
     path: str,
