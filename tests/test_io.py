@@ -15,6 +15,7 @@ from thermolake.plans.incremental import IncrementalCleaner
 from thermolake.schema import MEASURES
 from thermolake.sources import clean_zone, raw_zone, topic, warehouse
 from thermolake.sources.files import write_text
+from thermolake.sources.partitioned import DayTable, with_day
 from thermolake.sources.tables import read_table
 
 
@@ -207,3 +208,22 @@ def test_published_export_keeps_every_field_as_it_is(spark, scratch):
     sent = spark.read.parquet(f"{scratch}/topic").orderBy("offset").collect()
     assert [tuple(json.loads(r.value).values()) for r in sent] == fields
     assert {r.key for r in sent} == {None}
+
+
+def test_merge_by_day_upserts_once_and_survives_a_stop(spark, small, scratch, monkeypatch):
+    readings = read_table(spark, small, "sensor_data").limit(200).cache()
+    some = readings.orderBy("home", "timestamp").limit(20)
+    batch = some.withColumn("air_salon", F.lit(1).cast("decimal(28,15)")).union(some.withColumn("home", F.lit("new"))).cache()
+    want = rows(warehouse.merge_readings(readings, batch))
+    table = DayTable(f"{scratch}/table")
+    table.replace_days(with_day(readings).withColumn("batch", F.lit(0)))
+    with monkeypatch.context() as m:
+        m.setattr(DayTable, "replace_days", lambda self, rows: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            warehouse.merge_by_day(spark, table, batch, 1, f"{scratch}/stage")
+    assert rows(table.read(spark).select(*readings.columns)) == rows(readings)
+    for _ in range(2):
+        warehouse.merge_by_day(spark, table, batch, 1, f"{scratch}/stage")
+        assert rows(table.read(spark).select(*readings.columns)) == want
+    with pytest.raises(warehouse.KeyViolation):
+        warehouse.merge_by_day(spark, table, batch.union(batch), 2, f"{scratch}/stage")

@@ -15,9 +15,10 @@ from thermolake.plans import approximate, diagnostics, forecast, history, profil
 from thermolake.plans.backfill import backfill, screen
 from thermolake.plans.report import report_lines as format_report
 from thermolake.plans.report import write_report
-from thermolake.schema import HOME, OUTCOMES
+from thermolake.schema import HOME, MEASURES, OUTCOMES, TS
 from thermolake.session import fresh_dir
 from thermolake.sources import clean_zone, raw_zone, snapshots, topic, warehouse
+from thermolake.sources.partitioned import DayTable, with_day
 from thermolake.sources.tables import read_table
 from thermolake.streaming import lag, landing, text_landing
 from thermolake.streaming.upsert import TopicCleaner, run_late_alerts, run_outcome_counts
@@ -347,17 +348,17 @@ def canonical_csv_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def merge_new_readings(spark: SparkSession, folder: str) -> DataFrame:
-    """Upsert the cleaned topic readings into the readings table, as a new table version.
+    """Upsert the cleaned topic readings into the readings table, kept by day, replacing only the days they touch.
 
     The batch is written once, so the key check and the merge read it instead
     of cleaning the topic twice.
     """
     work = fresh_dir(spark, "merge_new_readings")
+    table = DayTable(f"{work}/table")
+    table.replace_days(with_day(_readings(spark, folder)).withColumn("batch", F.lit(0)))
     cleaning.clean_messages(_topic(spark, folder)).write.parquet(f"{work}/batch")
-    batch = spark.read.parquet(f"{work}/batch")
-    merged = warehouse.merge_readings(_readings(spark, folder), batch)
-    snapshots.write_version(merged, f"{work}/table", 1)
-    return snapshots.read_latest(spark, f"{work}/table")
+    warehouse.merge_by_day(spark, table, spark.read.parquet(f"{work}/batch"), 1, f"{work}/stage")
+    return table.read(spark).select(HOME, TS, *MEASURES)
 
 
 def land_topic_stream(spark: SparkSession, folder: str) -> DataFrame:

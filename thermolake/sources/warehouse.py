@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from thermolake.schema import KEY, READING_DDL
 from thermolake.sources.clean_zone import read_clean_csv
+from thermolake.sources.partitioned import DayTable, with_day
 
 
 class KeyViolation(ValueError):
@@ -59,6 +60,25 @@ def merge_readings(table: DataFrame, batch: DataFrame, key: list[str] | None = N
     return kept.unionByName(batch.select(*table.columns))
 
 
+def merge_by_day(spark: SparkSession, table: DayTable, batch: DataFrame, number: int, stage: str) -> None:
+    """Upsert a batch into a table partitioned by reading day; only the days it touches are read and replaced.
+
+    Rows of the batch with the greatest ``number`` win, so running a merge
+    again changes nothing. The new days are complete in ``stage`` before any
+    stored day is replaced, and a merge that was stopped is finished from there.
+    """
+    if table.staged(spark, stage) is None:
+        check_key(batch)
+        numbered = with_day(batch).withColumn("batch", F.lit(number))
+        merged = table.merged_days(spark, numbered, KEY, ["batch"])
+        table.stage(merged, stage)
+        table.seal(spark, merged.schema, stage)
+    staged = table.staged(spark, stage)
+    if not staged.isEmpty():
+        table.replace_days(staged)
+    table.drop_stage(spark, stage)
+
+
 def load_clean_zone_jdbc(
     spark: SparkSession, clean_path: str, staging_path: str, url: str, table: str, properties: dict[str, str]
 ) -> None:
