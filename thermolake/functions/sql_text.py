@@ -49,10 +49,6 @@ def strip(x: str) -> str:
     return f"btrim({x}, {WS})"
 
 
-def is_blank(x: str) -> str:
-    return f"({x} IS NULL OR {strip(x)} = '')"
-
-
 def strip_object(x: str) -> str:
     """Stripped text; one that starts and ends as a JSON object needs no stripping."""
     return f"CASE WHEN startswith({x}, '{{') AND endswith({x}, '}}') THEN {x} ELSE {strip(x)} END"
