@@ -305,6 +305,41 @@ def test_language_model_prefers_its_language(spark):
     assert scores[100].score > scores[101].score and scores[102].n_tokens == 1
 
 
+def test_language_model_knows_the_order_of_words(spark):
+    """Made-up texts: one not learned from, which repeats learned passages, scores above its words in another order."""
+    text = (FIRST + SECOND).split()
+    shuffled = [text[i] for i in np.random.default_rng(1).permutation(len(text))]
+    rows = [(i, " ".join(text[i % 30 :] + text[: i % 30])) for i in range(60)] + [(100, " ".join(text)), (101, " ".join(shuffled))]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    scores = {r.doc_id: r for r in language_model.score(table, F.col("doc_id") < 100).collect()}
+    assert scores[100].score > 0.5 * scores[101].score and scores[100].score > scores[100].base_score
+
+
+def test_word_sequences_match_a_plain_count(spark):
+    texts = ["a b c d a b c d", "x a b c e", "a b c d", None, "", "b c", "a b c d e a b c"]
+    table = spark.createDataFrame([(t,) for t in texts], "text string")
+    found = language_model.count_sequences(table, "text", 40)
+    expected = defaultdict(int)
+    for text in texts:
+        tokens = [*words.words(text), b""]
+        for size in language_model.CONTEXTS:
+            for key in language_model.sequence_keys(words.word_hashes(tokens), size)[size:]:
+                expected[key] += 1
+    kept = {key: n for key, n in expected.items() if n > 1}
+    assert dict(zip(found.keys, np.diff(found.reach))) == kept and len(kept) > 4
+
+
+def test_chances_after_a_context_add_up_to_one(spark):
+    texts = ["a b c d"] * 3 + ["a b c e"] * 2 + ["x b c f"] * 4 + ["a b c"] * 2
+    sequences = language_model.count_sequences(spark.createDataFrame([(t,) for t in texts], "text string"), "text", 50)
+    total = 0.0
+    for word in [b"d", b"e", b"f", b"", b"new"]:
+        hashes = words.word_hashes([b"a", b"b", b"c", word])
+        ahead, rest = language_model.from_context(sequences, hashes, np.zeros(4, int), np.arange(4), np.zeros(4, bool))
+        total += ahead[3]
+    assert 0 < rest[3] < 1 and abs(total + rest[3] - 1) < 1e-9
+
+
 def test_language_model_of_odd_rows(odd_docs, nothing):
     assert language_model.score(odd_docs, F.col("doc_id") != 2).count() == 14
     assert language_model.score(odd_docs, F.lit(False)).filter("score < 0").count() == 14
