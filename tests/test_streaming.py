@@ -6,6 +6,7 @@ import pytest
 from conftest import rows
 from pyspark.sql import functions as F
 
+from thermolake import jobs
 from thermolake.operators import cleaning
 from thermolake.plans import diagnostics, reports
 from thermolake.plans.incremental import IncrementalCleaner
@@ -27,6 +28,23 @@ def write_in_parts(messages, folder, parts=3):
         yield
 
 
+@pytest.fixture
+def parts(spark, small, scratch):
+    """A folder whose tables are folders of part files themselves."""
+    for name in ("topic_messages", "landed_files"):
+        read_table(spark, small, name).repartition(3).write.parquet(f"{scratch}/{name}.parquet")
+    return scratch
+
+
+def test_text_landing_reads_a_topic_of_several_files(spark, small, parts):
+    readings = rows(jobs.clean_topic_readings(spark, small))
+    assert readings and rows(jobs.land_text_zone(spark, parts)) == readings == rows(jobs.stream_clean_upsert(spark, parts))
+
+
+def test_landing_lag_reads_tables_of_several_files(spark, small, parts):
+    assert rows(jobs.stream_landing_lag(spark, parts)) == rows(jobs.stream_landing_lag(spark, small)) != []
+
+
 def test_landing_resumes_without_loss_or_repeat(spark, small, scratch):
     messages = read_table(spark, small, "topic_messages")
     parts = write_in_parts(messages, f"{scratch}/topic")
