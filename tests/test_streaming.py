@@ -41,6 +41,11 @@ def test_text_landing_reads_a_topic_of_several_files(spark, small, parts):
     assert readings and rows(jobs.land_text_zone(spark, parts)) == readings == rows(jobs.stream_clean_upsert(spark, parts))
 
 
+def test_landing_copies_a_topic_of_several_files(spark, small, parts):
+    messages = read_table(spark, small, "topic_messages").select("partition", "offset", "value")
+    assert rows(jobs.land_topic_stream(spark, parts)) == rows(messages)
+
+
 def test_landing_lag_reads_tables_of_several_files(spark, small, parts):
     assert rows(jobs.stream_landing_lag(spark, parts)) == rows(jobs.stream_landing_lag(spark, small)) != []
 
