@@ -46,6 +46,11 @@ def test_landing_copies_a_topic_of_several_files(spark, small, parts):
     assert rows(jobs.land_topic_stream(spark, parts)) == rows(messages)
 
 
+def test_late_alerts_come_from_a_topic_of_several_files(spark, small, parts):
+    late = rows(jobs.late_arrivals(spark, small))
+    assert late and rows(jobs.stream_late_arrivals(spark, parts)) == late
+
+
 def test_landing_lag_reads_tables_of_several_files(spark, small, parts):
     assert rows(jobs.stream_landing_lag(spark, parts)) == rows(jobs.stream_landing_lag(spark, small)) != []
 
