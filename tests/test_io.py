@@ -103,6 +103,14 @@ def test_compaction_keeps_lines_and_order(spark, odd, scratch):
     assert rows(arrival_clean) == rows(cleaning.clean_raw_lines(lines))
 
 
+def test_compaction_deals_long_lines_to_several_tasks(spark, scratch):
+    """Made-up lines; one file would hold them all by their number, but not by their size."""
+    lines = spark.range(400).selectExpr("0 AS partition", "'a.txt' AS file_name", "int(id) AS line_no", "repeat('x', 1000) AS line")
+    compacted = raw_zone.compact(lines, f"{scratch}/zone", bytes_per_file=100_000)
+    written = compacted.groupBy(F.input_file_name()).count().collect()
+    assert 4 <= len(written) <= 6 and sum(r["count"] for r in written) == 400
+
+
 def test_text_zone_reader_keeps_lines(spark, scratch):
     os.makedirs(f"{scratch}/raw/partition=3", exist_ok=True)
     with open(f"{scratch}/raw/partition=3/home_readings+3+000000000000+000000000002.txt", "w", newline="") as f:

@@ -92,18 +92,20 @@ def with_arrival(lines: DataFrame, buckets: int | None = None) -> DataFrame:
     )
 
 
-def compact(lines: DataFrame, root: str, rows_per_file: int = 5_000_000) -> DataFrame:
+def compact(lines: DataFrame, root: str, rows_per_file: int = 5_000_000, bytes_per_file: int = 128 << 20) -> DataFrame:
     """Rewrite finished raw lines into few large files per partition, as a new complete version.
 
+    A task sorts and writes about ``bytes_per_file`` bytes of text, or
+    ``rows_per_file`` lines if these are fewer, so its memory does not grow
+    with the zone.
     The new files are published only when fully written: readers of the
     compacted zone take the newest complete version, and the small files are
     left in place for the operator to retire.
     """
     spark = lines.sparkSession
-    staged = with_arrival(lines)
-    total = staged.count()
-    tasks = max(1, -(-total // rows_per_file))
-    out = staged.repartitionByRange(tasks, "partition", "arrival").sortWithinPartitions("partition", "arrival")
+    rows, size = lines.agg(F.count(F.lit(1)), F.coalesce(F.sum(F.octet_length("line") + 1), F.lit(0))).first()
+    tasks = max(1, -(-rows // rows_per_file), -(-size // bytes_per_file))
+    out = with_arrival(lines).repartitionByRange(tasks, "partition", "arrival").sortWithinPartitions("partition", "arrival")
     version = (snapshots.latest_version(spark, root) or 0) + 1
     out.write.mode("overwrite").option("maxRecordsPerFile", rows_per_file).partitionBy("partition").parquet(
         snapshots.version_path(root, version)
