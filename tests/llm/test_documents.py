@@ -279,6 +279,20 @@ def test_near_duplicates_of_odd_rows(odd_docs, nothing):
     assert near_duplicates.near_duplicates(nothing).count() == 0
 
 
+def test_sentence_runs_are_hashed_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def note(batches):
+        for rows in batches:
+            read.add(len(rows))
+            yield rows
+
+    table = spark.createDataFrame([(1, FIRST + SECOND), (2, FIRST + SECOND)], "doc_id long, text string")
+    cleaned = spans.remove_repeats(table.mapInPandas(note, table.schema)).collect()
+    assert {r.doc_id: r.text for r in cleaned} == {1: FIRST + SECOND, 2: ""}
+    assert read.value == 4  # once for the runs and once for the texts
+
+
 def test_language_model_scores(spark, small, docs):
     rows = {r.doc_id: r for r in queries.language_model_scores(spark, small).collect()}
     counts, total = defaultdict(int), 0
