@@ -70,6 +70,19 @@ def test_surprise_is_the_mean_over_bytes(spark):
         assert value is None if not len(codes) else value == pytest.approx(-np.log(model.probabilities(codes)).mean())
 
 
+def test_rare_grams_count_in_a_large_model(spark, monkeypatch):
+    """More n-grams than a broadcast may hold give the same perplexities."""
+    draw = random.Random(5)
+    docs = [(i, made_up_text(draw)) for i in range(30)] + [(30, None), (31, ""), (32, PROSE[0])]
+    table = spark.createDataFrame(docs, "doc_id long, text string").selectExpr("*", "'en' AS lang")
+    whole = {r.doc_id: (r.perplexity, r.kept) for r in perplexity.judge(table).collect()}
+    monkeypatch.setattr(perplexity, "MOST_KEPT", 100)
+    found = {r.doc_id: (r.perplexity, r.kept) for r in perplexity.judge(table).collect()}
+    assert len(found) == len(docs) and found.keys() == whole.keys()
+    for key, (value, kept) in whole.items():
+        assert found[key] == (value if value is None else pytest.approx(value, rel=1e-5), kept)
+
+
 def plain_measure(text: str | None) -> tuple:
     words = (text or "").encode().split()
     windows = [tuple(words[i : i + 3]) for i in range(len(words) - 2)]
