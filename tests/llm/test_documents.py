@@ -293,6 +293,13 @@ def test_sentence_runs_are_hashed_once(spark):
     assert read.value == 4  # once for the runs and once for the texts
 
 
+def test_sentence_runs_are_dealt_once(spark):
+    table = spark.createDataFrame([(1, FIRST + SECOND), (2, FIRST + SECOND)], "doc_id long, text string")
+    cleaned = spans.remove_repeats(table)
+    assert {r.doc_id: r.text for r in cleaned.collect()} == {1: FIRST + SECOND, 2: ""}
+    assert "ReusedExchange" in cleaned._jdf.queryExecution().executedPlan().toString()
+
+
 def test_language_model_scores(spark, small, docs):
     rows = {r.doc_id: r for r in queries.language_model_scores(spark, small).collect()}
     counts, total = defaultdict(int), 0
