@@ -350,6 +350,20 @@ def test_word_sequences_match_a_plain_count(spark):
     assert dict(zip(found.keys, np.diff(found.reach))) == kept and len(kept) > 4
 
 
+def test_language_model_scores_alike_with_sequences_in_memory_or_not(spark, odd_docs, monkeypatch):
+    """Made-up texts in one partition, so that the spelling is learned in the same order both times."""
+    monkeypatch.setattr(language_model, "BLOCK_BYTES", 1 << 16)
+    text = (FIRST + SECOND).split()
+    rows = [(2**60 + i, " ".join(text[i % 30 :] + text[: i % 30])) for i in range(60)] + [(100, FIRST), (None, SECOND)]
+    table = odd_docs.select("doc_id", "text").union(spark.createDataFrame(rows, "doc_id long, text string")).coalesce(1)
+    training = F.coalesce(F.col("doc_id") % 5 != 0, F.lit(False))
+    in_memory, in_blocks = (
+        sorted((r.doc_id or 0, r.n_tokens, r.n_known, round(r.score, 6)) for r in language_model.score(table, training, in_memory=n).collect())
+        for n in (1 << 30, 0)
+    )
+    assert in_memory == in_blocks and len(in_memory) == 76
+
+
 def test_chances_after_a_context_add_up_to_one(spark):
     texts = ["a b c d"] * 3 + ["a b c e"] * 2 + ["x b c f"] * 4 + ["a b c"] * 2
     sequences = language_model.count_sequences(spark.createDataFrame([(t,) for t in texts], "text string"), "text", 50)
