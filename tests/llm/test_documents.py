@@ -364,6 +364,22 @@ def test_language_model_scores_alike_with_sequences_in_memory_or_not(spark, odd_
     assert in_memory == in_blocks and len(in_memory) == 76
 
 
+def test_followers_match_a_plain_count():
+    """Made-up keys of full length that differ in their last bits only, some of them in several blocks."""
+    keys = np.array([2**63 + 5, 2**63 + 6, 2**63 + 5, 2**63 + 7, 2**62, 2**62 + 1, 2**62 + 1, 9], np.uint64)
+    counts = np.array([1, 3, 1, 1, 1, 0, 1, 0])
+    all_times, times = language_model.count_followers(keys, counts)
+    assert times.tolist() == [2, 3, 2, 0, 0, 0, 0, 0] and all_times.tolist() == [5, 5, 5, 5, 0, 0, 0, 0]
+
+
+def test_word_sequences_are_sent_in_few_bytes():
+    """Made-up words, nearly all of whose sequences differ: both contexts of a token take less than seven bytes."""
+    hashes = words.word_hashes([b"%d" % i for i in np.random.default_rng(1).zipf(1.3, 300_000)])
+    asked = np.sort(language_model.joint_keys(hashes, np.arange(len(hashes))))
+    packed = language_model.pack(asked)
+    assert (language_model.unpack(packed) == asked).all() and len(packed) < 7 * len(hashes)
+
+
 def test_chances_after_a_context_add_up_to_one(spark):
     texts = ["a b c d"] * 3 + ["a b c e"] * 2 + ["x b c f"] * 4 + ["a b c"] * 2
     sequences = language_model.count_sequences(spark.createDataFrame([(t,) for t in texts], "text string"), "text", 50)
