@@ -165,6 +165,29 @@ def test_capitals_with_combining_marks_equal_the_library():
         assert np.frombuffer(encoder.text_ids(text), "<u4").tolist() == library.encode(text, add_special_tokens=False).ids, ascii(text)
 
 
+def test_words_of_letters_equal_the_library_and_skip_its_slow_steps(monkeypatch):
+    """Made-up words in many scripts, some of whose letters join, as in Hangul, or change with their neighbours."""
+    library = Tokenizer.from_file(queries.word_tokenizer())
+    encoder = tokens.WordTokens(library.to_str())
+    random = np.random.default_rng(1)
+    scripts = [
+        (0x41, 0x180), (0x370, 0x530), (0x5D0, 0x700), (0x900, 0xE00), (0x1100, 0x1200), (0x1E00, 0x2000), (0x3040, 0x3100),
+        (0xAC00, 0xAD00), (0xFF21, 0xFFDD),
+    ]
+    letters = [[chr(c) for c in range(*script) if chr(c).isalpha()] for script in scripts]
+    made = ["".join(random.choice(letters[i % len(letters)], 1 + i % 7)) for i in range(9000)]
+    made += ["\u1100\u1161\u11a8", "\uac00\u11a8", "\u212bngstr\u00f6m", "e\u0301t\u00e9", "\u00c9T\u00c9"]
+    texts = [None, "", " \n", *(" ".join(made[i : i + 40]) for i in range(0, len(made), 40)), "a<|endoftext|>b", " x\ty\x1cz "]
+    expected = [library.encode(text or "", add_special_tokens=False).ids for text in texts]
+    monkeypatch.setattr(tokens, "PART_CHARS", 2000)
+    assert [np.frombuffer(ids, "<u4").tolist() if ids else [] for ids in encoder.all_ids(texts)] == expected
+
+    slow = []
+    monkeypatch.setattr(encoder, "encode", lambda text: slow.append(text) or b"")
+    encoder.text_ids(" ".join(f"{a}\u00e9{b}word" for a in "abcdefghij" for b in "klmnopqrst"))
+    assert slow == []
+
+
 def test_copies_get_different_sequences():
     lengths, owners = [5, 5, 3, 3, 3, 2, 2, 10, 4], ["a", "a", "b", "b", "b", "c", "c", "d", "d"]
     sequences, offsets = packing.best_fit(lengths, 10, owners)
